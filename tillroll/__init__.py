@@ -16,3 +16,12 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package that run on executors (Arrow-batched helpers,
+# per-series fits) are serialized by value, so executors need no copy of
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

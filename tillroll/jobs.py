@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cohorts, customers, sales, series
-from tillroll.sources import tables
+from tillroll.operators import cohorts, customers, evaluation, models, prepare, report, sales, series
+from tillroll.session import work_path
+from tillroll.sources import export, sheets, tables, uploads
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +164,107 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention_first_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_retention_first_month(_lines(spark, data_dir))
+
+
+# Preparation and ingest ---------------------------------------------------
+
+def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare.calendar_parts(_lines(spark, data_dir))
+
+
+def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare.clean_transactions(_lines(spark, data_dir))
+
+
+def numeric_complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare.numeric_complete_cases(_lines(spark, data_dir))
+
+
+def ingest_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the typed lines and the quarantine, then reads the lines back."""
+    lines_path = work_path(spark, "sheet_ingest", "lines")
+    rejects_path = work_path(spark, "sheet_ingest", "rejects")
+    sheets.write_sheet_ingest(tables.sheet_rows(spark, data_dir), lines_path, rejects_path)
+    return spark.read.parquet(lines_path).select("row_no", "sheet", *sheets.TYPED_LINE_COLUMNS)
+
+
+def sheet_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.sheet_row_rejects(tables.sheet_rows(spark, data_dir))
+
+
+def ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrites the upload lines table and quarantine, then reads the lines back."""
+    lines_path = work_path(spark, "upload_ingest", "lines")
+    quarantine_path = work_path(spark, "upload_ingest", "quarantine")
+    uploads.write_upload_lines(tables.upload_files(spark, data_dir), lines_path, quarantine_path)
+    return spark.read.parquet(lines_path).select(*uploads.UPLOAD_LINE_COLUMNS)
+
+
+def upload_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_file_checks(tables.upload_files(spark, data_dir))
+
+
+# Forecast scoring, reports and exports -------------------------------------
+
+def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.uploaded_forecast_errors(tables.forecast_uploads(spark, data_dir))
+
+
+def naive_backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.naive_backtest_errors(_lines(spark, data_dir))
+
+
+def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    rfm = customers.rfm_metrics(lines)
+    segments = customers.rfm_segments(customers.rfm_scores(rfm))
+    return report.summary_report(lines, rfm, segments)
+
+
+def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes monthly sales, product metrics and RFM scores as CSV folders."""
+    lines = _lines(spark, data_dir)
+    out_dir = work_path(spark, "exports")
+    return export.export_reports(
+        {
+            "monthly_sales": series.monthly_revenue(lines),
+            "product_metrics": sales.product_metrics(lines),
+            "rfm": customers.rfm_scores(customers.rfm_metrics(lines)),
+        },
+        out_dir,
+    )
+
+
+# Models --------------------------------------------------------------------
+
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.holdout_split(_rfm(spark, data_dir))
+
+
+def standardized_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.standardized_rfm(_rfm(spark, data_dir))
+
+
+def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.churn_labels(_rfm(spark, data_dir))
+
+
+def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains, saves the model under the work folder and returns its metrics."""
+    metrics, _ = models.churn_classifier(_rfm(spark, data_dir), work_path(spark, "models", "churn"))
+    return metrics
+
+
+def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters customers; saves the model and its centres under the work folder."""
+    rfm = _rfm(spark, data_dir)
+    assigned, centres, _ = models.cluster_customers(
+        models.standardized_rfm(rfm), rfm, model_path=work_path(spark, "models", "clusters")
+    )
+    centres.write.mode("overwrite").parquet(work_path(spark, "models", "cluster_centres"))
+    return assigned
+
+
+def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    metrics, _ = models.revenue_regression(_lines(spark, data_dir), work_path(spark, "models", "revenue"))
+    return metrics
