@@ -7,7 +7,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cohorts, customers, evaluation, models, prepare, report, sales, series
+from tillroll.operators import (
+    cohorts,
+    customers,
+    evaluation,
+    models,
+    prepare,
+    recommend,
+    report,
+    sales,
+    series,
+)
 from tillroll.session import work_path
 from tillroll.sources import export, sheets, tables, uploads
 
@@ -268,3 +278,17 @@ def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics, _ = models.revenue_regression(_lines(spark, data_dir), work_path(spark, "models", "revenue"))
     return metrics
+
+
+# Recommendation ------------------------------------------------------------
+
+def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.interaction_matrix(_lines(spark, data_dir))
+
+
+def customer_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.customer_similarity(recommend.interaction_matrix(_lines(spark, data_dir)))
+
+
+def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.similar_customers(recommend.interaction_matrix(_lines(spark, data_dir)))
