@@ -6,11 +6,13 @@ allows; jobs that write tables or train models run when called).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import (
     cohorts,
     customers,
     evaluation,
+    forecast,
     models,
     prepare,
     recommend,
@@ -292,3 +294,22 @@ def customer_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.similar_customers(recommend.interaction_matrix(_lines(spark, data_dir)))
+
+
+# Model forecasts -------------------------------------------------------------
+
+def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.arima_forecast(series.monthly_series(_lines(spark, data_dir)))
+
+
+def arima_forecast_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    dense = series.monthly_series(_lines(spark, data_dir), ["country"])
+    return forecast.arima_forecast(dense, ["country"])
+
+
+def trend_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: all lines ('ALL') and every country."""
+    lines = _lines(spark, data_dir)
+    overall = series.monthly_series(lines).select(F.lit("ALL").alias("series"), "ds", "y")
+    countries = series.monthly_series(lines, ["country"]).select(F.col("country").alias("series"), "ds", "y")
+    return forecast.trend_seasonal_forecast(overall.unionByName(countries), ["series"])
