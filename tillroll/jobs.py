@@ -5,6 +5,8 @@ allows; jobs that write tables or train models run when called).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,11 @@ from tillroll.operators import (
     sales,
     series,
 )
+from tillroll.plans import customer_models, dashboard, forecasting
 from tillroll.session import work_path
 from tillroll.sources import export, sheets, tables, uploads
+from tillroll.streaming import lines as stream_lines
+from tillroll.streaming import uploads as stream_uploads
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,3 +318,52 @@ def trend_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     overall = series.monthly_series(lines).select(F.lit("ALL").alias("series"), "ds", "y")
     countries = series.monthly_series(lines, ["country"]).select(F.col("country").alias("series"), "ds", "y")
     return forecast.trend_seasonal_forecast(overall.unionByName(countries), ["series"])
+
+
+# Streaming -------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
+    key = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return work_path(spark, "streams", name, key, "table"), work_path(spark, "streams", name, key, "checkpoint")
+
+
+def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumes the invoice-line table as a stream, then reads the month table."""
+    table, checkpoint = _stream_paths(spark, "monthly_revenue", data_dir)
+    stream_lines.run_monthly_revenue(stream_lines.line_stream(spark, data_dir, "invoice_lines.parquet"), table, checkpoint)
+    return stream_lines.read_monthly_revenue(spark, table)
+
+
+def streaming_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, checkpoint = _stream_paths(spark, "kpis", data_dir)
+    stream_lines.run_invoice_ledger(stream_lines.line_stream(spark, data_dir, "invoice_lines.parquet"), table, checkpoint)
+    return stream_lines.kpis_from_ledger(stream_lines.read_ledger(spark, table))
+
+
+def streaming_rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, checkpoint = _stream_paths(spark, "rfm", data_dir)
+    ledger, customers_table = f"{table}/ledger", f"{table}/customers"
+    stream_lines.run_invoice_ledger(
+        stream_lines.line_stream(spark, data_dir, "invoice_lines.parquet"), ledger, checkpoint, customers_table
+    )
+    return stream_lines.rfm_from_tables(spark, ledger, customers_table)
+
+
+def streaming_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, checkpoint = _stream_paths(spark, "upload_ingest", data_dir)
+    stream_uploads.run_upload_ingest(stream_uploads.upload_stream(spark, data_dir, "upload_files.parquet"), table, checkpoint)
+    return stream_uploads.read_upload_lines(spark, table)
+
+
+# Whole jobs ------------------------------------------------------------------
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.dashboard_refresh(_lines(spark, data_dir), work_path(spark, "dashboard"))
+
+
+def customer_models_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_models.customer_models_refresh(_lines(spark, data_dir), work_path(spark, "customer_models"))
+
+
+def forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.forecast_refresh(_lines(spark, data_dir), work_path(spark, "forecasting"))
