@@ -43,7 +43,7 @@ def month_text(ts: str | Column) -> Column:
     """Calendar month of a timestamp as ``yyyy-MM`` text, read from the
     zone-less fields (no session time zone is applied)."""
     c = _col(ts)
-    return F.format_string("%04d-%02d", F.year(c), F.month(c))
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))
 
 
 def month_start(ts: str | Column) -> Column:
