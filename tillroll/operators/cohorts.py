@@ -2,27 +2,31 @@
 
 Lines are reduced first to distinct (customer, month) pairs with a partial
 aggregate, which bounds everything after it by customers times active
-months.  A customer's cohort is the minimum of their months, joined back on
-``customer_id`` (one row per key on the small side, so no key is skewed).
+months.  A customer's cohort is the minimum of their months.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_start
 
 
 def customer_months(lines: DataFrame) -> DataFrame:
-    """Distinct (customer_id, month, cohort_month) of dated customer lines."""
+    """Distinct (customer_id, month, cohort_month) of dated customer lines.
+
+    The lines are reduced map-side to distinct pairs before the shuffle.
+    """
     pairs = (
         lines.where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull())
         .select("customer_id", month_start("invoice_ts").alias("month"))
         .distinct()
     )
-    first = pairs.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    return pairs.join(first, "customer_id")
+    # The pairs are at most (customers x months) rows and a customer has at
+    # most one row per month, so a window per customer is never skewed.
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    return pairs.withColumn("cohort_month", first)
 
 
 def line_cohort_month(lines: DataFrame) -> DataFrame:
