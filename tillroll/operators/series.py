@@ -143,11 +143,13 @@ def naive_forecast(
     ks = _keys(keys)
     hist = _naive_history(monthly_totals(lines, ks), ks)
     history = hist.select(*ks, F.last_day("month").alias("ds"), "y", "yhat")
+    # Without keys this is a global aggregate, which yields a row even when
+    # there is no history; such a row has no last month and is dropped.
     last = hist.groupBy(*ks).agg(
         F.max("month").alias("last_month"),
         F.max_by("y", "month").alias("last_y"),
         F.first("n").alias("n"),
-    )
+    ).where(F.col("last_month").isNotNull())
     horizon = F.greatest(F.lit(min_horizon), F.floor(F.col("n") * F.lit(horizon_share)).cast("int"))
     future = last.select(
         *ks,
