@@ -45,3 +45,23 @@ def summary_report(lines: DataFrame, rfm: DataFrame, segments: DataFrame) -> Dat
         .unionByName(pareto_rows.select(F.lit("pareto").alias("section"), "metric", "value"))
         .unionByName(seg.select(F.lit("segment").alias("section"), "metric", "value"))
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named ``invoice_lines``.
+
+SUMMARY_REPORT_SQL = f"""
+WITH k AS ({sales.KPIS_SQL}),
+     p AS ({customers.PARETO_CUSTOMERS_SQL}),
+     pa AS (SELECT count(*) FILTER (WHERE is_top) AS top, count(*) AS n,
+                   sum(monetary) FILTER (WHERE is_top) AS top_money, sum(monetary) AS total FROM p),
+     s AS ({customers.RFM_SEGMENT_COUNTS_SQL})
+SELECT 'kpi' AS section, 'total_sales' AS metric, CAST(total_sales AS DOUBLE) AS value FROM k
+UNION ALL SELECT 'kpi', 'total_orders', CAST(total_orders AS DOUBLE) FROM k
+UNION ALL SELECT 'kpi', 'total_customers', CAST(total_customers AS DOUBLE) FROM k
+UNION ALL SELECT 'kpi', 'aov', CAST(aov AS DOUBLE) FROM k
+UNION ALL SELECT 'pareto', 'top_customers', CAST(top AS DOUBLE) FROM pa
+UNION ALL SELECT 'pareto', 'top_customer_share', CASE WHEN n > 0 THEN top / n ELSE 0.0 END FROM pa
+UNION ALL SELECT 'pareto', 'top_revenue_share',
+                 CASE WHEN total > 0 THEN CAST(coalesce(top_money, 0) AS DOUBLE) / CAST(total AS DOUBLE) END FROM pa
+UNION ALL SELECT 'segment', segment, CAST(customers AS DOUBLE) FROM s
+"""

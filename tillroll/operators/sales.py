@@ -119,14 +119,16 @@ def country_revenue(lines: DataFrame) -> DataFrame:
 
 def top_products(lines: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` products with the most revenue, labelled by description or
-    else stock code.  ``orderBy(...).limit(k)`` plans as a per-task top-k."""
-    top = (
-        product_metrics(lines)
-        .orderBy(F.desc("total_revenue"), F.asc("stock_code"), F.asc_nulls_first("description"))
-        .limit(k)
-    )
-    # The window below runs over at most k rows.
+    else stock code."""
+    return top_products_of(product_metrics(lines), k)
+
+
+def top_products_of(products: DataFrame, k: int = 15) -> DataFrame:
+    """Top ``k`` rows of a product-metrics table.  ``orderBy(...).limit(k)``
+    plans as a per-task top-k, so only k rows per task are shuffled."""
     order = F.desc("total_revenue"), F.asc("stock_code"), F.asc_nulls_first("description")
+    top = products.orderBy(*order).limit(k)
+    # The window below runs over at most k rows.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "stock_code",
@@ -138,13 +140,15 @@ def top_products(lines: DataFrame, k: int = 15) -> DataFrame:
 
 def top_countries(lines: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` countries with the most revenue."""
+    return top_countries_of(country_revenue(lines), k)
+
+
+def top_countries_of(countries: DataFrame, k: int = 15) -> DataFrame:
+    """Top ``k`` rows of a country-revenue table."""
+    order = F.desc("revenue"), F.asc("country")
+    top = countries.orderBy(*order).limit(k)
     # The window below runs over at most k rows.
-    top = country_revenue(lines).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc("country"))).cast("int").alias("rank"),
-        "country",
-        "revenue",
-    )
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "country", "revenue")
 
 
 # Reference SQL (DuckDB dialect) over a view named ``invoice_lines``; the
