@@ -8,11 +8,12 @@ rows and repeated keys).
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tillroll.session import checkpoint_root
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -26,8 +27,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-test-"))
+    # Without spark.checkpoint.dir the library picks a fresh local folder.
+    checkpoint_root(session)
     yield session
 
 

@@ -10,4 +10,5 @@ from tillroll.functions.columns import (
     parse_whole_number,
     revenue,
     strip_space,
+    whole_days_between,
 )

@@ -96,3 +96,9 @@ def parse_invoice_ts(c: str | Column) -> Column:
         part(_US_TS, 4), part(_US_TS, 5), us_seconds,
     )
     return F.when(s.rlike(_ISO_TS), iso).when(s.rlike(_US_TS), us)
+
+
+def whole_days_between(start: str | Column, end: str | Column) -> Column:
+    """Whole days from ``start`` to ``end`` (elapsed time over 24 hours,
+    rounded down for non-negative spans), from the zone-less difference."""
+    return F.extract(F.lit("DAY"), _col(end) - _col(start)).cast("int")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_start
+from tillroll.session import materialize
 
 
 def customer_months(lines: DataFrame) -> DataFrame:
@@ -60,7 +61,8 @@ def cohort_matrix(lines: DataFrame) -> DataFrame:
     filled.  The grid is cohorts times calendar months, generated by a
     ``sequence`` over the month span and an equi-join to the observed months.
     """
-    counts = cohort_counts(lines)
+    # Small (cohorts x months); read for bounds, months and the join.
+    counts = materialize(cohort_counts(lines))
     months = counts.select("month").distinct()
     first, last = counts.select(F.min("month")).scalar(), counts.select(F.max("month")).scalar()
     cohorts = counts.select("cohort_month").distinct()
@@ -75,7 +77,7 @@ def cohort_matrix(lines: DataFrame) -> DataFrame:
 def cohort_retention(lines: DataFrame) -> DataFrame:
     """Active customers of each cohort by months since its start, as a
     percentage of the cohort's own size, up to the latest activity month."""
-    counts = cohort_counts(lines)
+    counts = materialize(cohort_counts(lines))
     last = counts.select(F.max("month")).scalar()
     cohorts = counts.select("cohort_month").distinct()
     span = F.months_between(last, F.col("cohort_month")).cast("int")
@@ -101,7 +103,7 @@ def cohort_retention_first_month(lines: DataFrame) -> DataFrame:
     """The grid of ``cohort_matrix`` divided, for every cohort, by its count
     in the earliest activity month (0 for all cohorts but the first).
     Division by 0 gives +inf for active cells and 0 for empty ones."""
-    matrix = cohort_matrix(lines)
+    matrix = materialize(cohort_matrix(lines))
     first = matrix.select(F.min("month")).scalar()
     base = matrix.where(F.col("month") == first).select("cohort_month", F.col("customers").alias("d"))
     out = matrix.join(base, "cohort_month", "left")

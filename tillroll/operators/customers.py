@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import month_text, revenue
+from tillroll.functions import month_text, revenue, whole_days_between
 from tillroll.operators.ranking import exact_quantiles, global_rank
+from tillroll.session import materialize
 
 MONEY = "decimal(38,3)"
 RFM_COLUMNS = ["customer_id", "recency", "frequency", "monetary"]
@@ -47,7 +48,7 @@ def rfm_metrics(lines: DataFrame) -> DataFrame:
     )
     return per_customer.select(
         "customer_id",
-        F.timestamp_diff("DAY", F.col("last_ts"), anchor).cast("int").alias("recency"),
+        whole_days_between(F.col("last_ts"), anchor).alias("recency"),
         "frequency",
         "monetary",
     )
@@ -84,6 +85,8 @@ def rfm_scores(rfm: DataFrame, on_degenerate: str = "one") -> DataFrame:
     if on_degenerate not in ("one", "error"):
         raise ValueError("on_degenerate must be 'one' or 'error'")
     strict = on_degenerate == "error"
+    # Quartiles, the rank and the checks all read the customer table.
+    rfm = materialize(rfm.select(*RFM_COLUMNS))
     if strict:
         if rfm.where(F.col("recency").isNull()).limit(1).count() > 0:
             raise DegenerateScoresError("recency is missing for some customers")
@@ -172,23 +175,28 @@ def top_customers(scores: DataFrame, k: int = 50) -> DataFrame:
 
 def pareto_customers(rfm: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Cumulative revenue share in descending monetary order; ``is_top``
-    flags customers whose preceding share is below ``threshold``."""
-    total = rfm.select(F.sum("monetary")).scalar()
-    ranked, _ = global_rank(
+    flags customers whose preceding share is below ``threshold``.
+
+    The running sum comes from the distributed rank, whose per-range sums
+    also give the total, so the customer table is computed once.
+    """
+    ranked, _, totals = global_rank(
         rfm.select("customer_id", "monetary"),
         [("monetary", False), ("customer_id", True)],
         "rank",
         running_sums=["monetary"],
+        with_totals=True,
     )
-    positive = total > 0
-    share = F.col("running_monetary").cast("double") / total.cast("double")
-    before = (F.col("running_monetary") - F.col("monetary")).cast("double") / total.cast("double")
+    total = totals["monetary"]
+    positive = total is not None and total > 0
+    share = F.col("running_monetary").cast("double") / F.lit(float(total or 0))
+    before = (F.col("running_monetary") - F.col("monetary")).cast("double") / F.lit(float(total or 0))
     return ranked.select(
         "customer_id",
         "monetary",
         F.col("rank").cast("bigint").alias("rank"),
-        F.when(positive, share).alias("cum_share"),
-        F.when(positive, before < threshold).otherwise(F.lit(False)).alias("is_top"),
+        (share if positive else F.lit(None).cast("double")).alias("cum_share"),
+        (before < threshold if positive else F.lit(False)).alias("is_top"),
     )
 
 

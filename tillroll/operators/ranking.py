@@ -43,11 +43,13 @@ def global_rank(
     rank_col: str = "rank",
     running_sums: Sequence[str] = (),
     ranges: int | None = None,
-) -> tuple[DataFrame, int]:
+    with_totals: bool = False,
+):
     """Add a 1-based global rank (and running sums) in the given order.
 
     ``order`` is a list of (column, ascending) that must form a unique key.
-    Returns the ranked DataFrame and the total row count.  A running sum
+    Returns the ranked DataFrame and the total row count (and, with
+    ``with_totals``, the total of each running-sum column).  A running sum
     ``c`` appears as column ``running_<c>``: the sum of ``c`` over all rows
     up to and including this one in rank order.
     """
@@ -86,7 +88,11 @@ def global_rank(
             dtype = dict(df.dtypes)[c]
             offsets = F.array(*[F.lit(p).cast(dtype) for p in prefix])
             out = out.withColumn(f"running_{c}", F.sum(c).over(local) + offsets[F.col("_part")])
-    return out.drop("_rid", "_part", "_pos"), total
+    out = out.drop("_rid", "_part", "_pos")
+    if with_totals:
+        sums_total = {c: (sum(sums[c]) if total else None) for c in running_sums}
+        return out, total, sums_total
+    return out, total
 
 
 def _interpolate(values_at, n: int, probs: Sequence[float]) -> list[float]:

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tillroll", master: str | None = None) -> SparkSession:
@@ -22,6 +22,14 @@ def build_session(app_name: str = "tillroll", master: str | None = None) -> Spar
     return builder.getOrCreate()
 
 
+# Local fallback folders, one per SparkContext, for sessions without
+# ``spark.checkpoint.dir`` (that setting cannot be changed once the context
+# has started).
+_LOCAL_ROOTS: dict[int, str] = {}
+
+RUN_TAG_KEY = "tillroll.work.run"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -33,14 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running tillroll jobs")
-    root = tempfile.mkdtemp(prefix="tillroll-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    key = id(sc._jsc)
+    if key not in _LOCAL_ROOTS:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running tillroll jobs")
+        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="tillroll-")
+    return _LOCAL_ROOTS[key]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -52,10 +58,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
-    """A path under the shared folder; ``fresh`` adds a unique last part."""
-    path = "/".join([checkpoint_root(spark), "tillroll", *parts])
+    """A path under the shared folder for a job's tables, models and state.
+
+    The session setting ``tillroll.work.run``, when present, adds a run
+    folder, so separate runs (say, timing runs) keep separate state.
+    ``fresh`` adds a unique last part.
+    """
+    run = spark.conf.get(RUN_TAG_KEY, None)
+    prefix = [checkpoint_root(spark), "tillroll"] + ([f"run-{run}"] if run else [])
+    path = "/".join([*prefix, *parts])
     if fresh:
         path = f"{path}/{uuid.uuid4().hex}"
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it from there.
+
+    Used where an operator reads an intermediate table several times (for
+    quantiles, ranks and scalars): the table is computed once, and a lost
+    executor does not force the work before it to be redone.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import month_text, revenue
+from tillroll.functions import month_text, revenue, whole_days_between
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA
 from tillroll.streaming.tables import latest, read_epochs, write_epoch
 
@@ -127,7 +127,7 @@ def rfm_from_tables(spark: SparkSession, ledger: str, customers: str) -> DataFra
     rows = latest(read_epochs(spark, customers, CUSTOMER_SCHEMA), ["customer_id"])
     return rows.select(
         "customer_id",
-        F.timestamp_diff("DAY", F.col("last_ts"), anchor).cast("int").alias("recency"),
+        whole_days_between(F.col("last_ts"), anchor).alias("recency"),
         "frequency",
         "monetary",
     )
