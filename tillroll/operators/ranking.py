@@ -32,8 +32,9 @@ def _sort_exprs(order: Sequence[tuple[str, bool]]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_last() for c, asc in order]
 
 
-def range_count(spark, rows_hint: int | None = None) -> int:
-    """Number of key ranges: the session's shuffle partition count."""
+def range_count(spark) -> int:
+    """Number of key ranges: the session's shuffle partition count, which a
+    cluster sizes to its data; offsets are collected one row per range."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import month_end, month_start, month_text, revenue
+from tillroll.functions import month_start, month_text, revenue
 
 MONEY = "decimal(38,3)"
 
