@@ -153,8 +153,15 @@ def pareto_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the profiles, exports them as a CSV folder with a header under
+    the work folder, and returns the written profile table."""
     lines = _lines(spark, data_dir)
-    return customers.customer_profile(lines, customers.rfm_scores(customers.rfm_metrics(lines)))
+    profile = customers.customer_profile(lines, customers.rfm_scores(customers.rfm_metrics(lines)))
+    table_path = work_path(spark, "customer_profile", "table")
+    profile.write.mode("overwrite").parquet(table_path)
+    written = spark.read.parquet(table_path)
+    export.write_csv(written, work_path(spark, "customer_profile", "export"))
+    return written
 
 
 def approx_rfm_edges(spark: SparkSession, data_dir: str) -> DataFrame:
