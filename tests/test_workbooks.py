@@ -1,0 +1,96 @@
+"""XLSX workbooks to sheet rows and on to typed lines.
+
+The workbook is written by hand (a zip of XML parts) with made-up rows:
+shared and inline strings, a sparse row, a serial date with a date style,
+a pasted header row and a second sheet.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+import zipfile
+from decimal import Decimal
+
+from tillroll.sources import sheets, workbooks
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+HEADERS = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
+
+
+def _cell(ref, value, style=None):
+    if value is None:
+        return ""
+    if isinstance(value, str):
+        return f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>'
+    if isinstance(value, tuple):  # shared string index
+        return f'<c r="{ref}" t="s"><v>{value[0]}</v></c>'
+    s = f' s="{style}"' if style is not None else ""
+    return f'<c r="{ref}"{s}><v>{value}</v></c>'
+
+
+def _sheet(rows):
+    xml = []
+    for r, values in rows:
+        cells = "".join(_cell(f"{'ABCDEFGH'[i]}{r}", v, 1 if i == 4 and isinstance(v, float) else None) for i, v in enumerate(values))
+        xml.append(f'<row r="{r}">{cells}</row>')
+    return f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(xml)}</sheetData></worksheet>'
+
+
+def _workbook(path):
+    shared = ["MUG, RED", "United Kingdom"]
+    first = [
+        (1, HEADERS),
+        (2, ["1001", "A", (0,), 2, 44928.5, 1.25, 15140, (1,)]),
+        (3, ["1002", "B", "LAMP", 3, "1/3/2023 8:05", 2.5, None, "France"]),
+        (5, HEADERS),
+        (6, [None, None, None, None, None, None, None, None]),
+    ]
+    second = [(1, HEADERS), (2, ["2001", "C", "RUG", 1, "2023-02-01 00:00:00", 9.99, 17, "UK"])]
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("[Content_Types].xml", "<Types/>")
+        z.writestr(
+            "xl/workbook.xml",
+            f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+            '<sheet name="Year 2022-2023" sheetId="1" r:id="rId1"/>'
+            '<sheet name="Notes" sheetId="2" r:id="rId2"/></sheets></workbook>',
+        )
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            f'<Relationships xmlns="{PKG}"><Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+            '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>',
+        )
+        z.writestr(
+            "xl/sharedStrings.xml",
+            f'<sst xmlns="{MAIN}">' + "".join(f"<si><t>{s}</t></si>" for s in shared) + "</sst>",
+        )
+        z.writestr(
+            "xl/styles.xml",
+            f'<styleSheet xmlns="{MAIN}"><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></styleSheet>',
+        )
+        z.writestr("xl/worksheets/sheet1.xml", _sheet(first))
+        z.writestr("xl/worksheets/sheet2.xml", _sheet(second))
+
+
+def test_workbook_rows_and_ingest(spark):
+    folder = tempfile.mkdtemp(prefix="workbooks-")
+    _workbook(os.path.join(folder, "year.xlsx"))
+    rows = workbooks.read_workbooks(spark, folder)
+    got = {r.row_no: r for r in rows.collect()}
+    assert sorted(got) == [2, 3, 5, 6]
+    assert got[2].description == "MUG, RED" and got[2].country == "United Kingdom"
+    assert (got[2].quantity, got[2].invoice_date, got[2].price, got[2].customer_id) == (
+        "2", "2023-01-02 12:00:00", "1.25", "15140"
+    )
+    assert got[3].customer_id is None
+    typed = {r.row_no: r for r in sheets.ingest_sheet_rows(rows.drop("file")).collect()}
+    assert typed[2].invoice_ts == dt.datetime(2023, 1, 2, 12, 0) and typed[2].revenue == Decimal("2.500")
+    assert typed[3].invoice_ts == dt.datetime(2023, 1, 3, 8, 5)
+    rejects = {r.row_no: r.reason for r in sheets.sheet_row_rejects(rows.drop("file")).collect()}
+    assert rejects == {5: "header", 6: "blank"}
+    both = workbooks.read_workbooks(spark, folder, sheets=["*"])
+    assert sorted(r.sheet for r in both.select("sheet").distinct().collect()) == ["Notes", "Year 2022-2023"]

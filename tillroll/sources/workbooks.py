@@ -1,0 +1,144 @@
+"""Spreadsheet workbooks (XLSX) in storage to sheet rows.
+
+``binaryFile`` lists the workbooks and ``mapInPandas`` decodes them on the
+executors with the standard library (an XLSX file is a zip of XML parts):
+shared and inline strings, sparse cells and serial dates.  A workbook
+cannot be split, so the unit of work is one file.  The output has the shape
+of ``sheet_rows`` -- every value as text, a pasted header row stays a row --
+so ``sources.sheets`` ingests it unchanged.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator, Sequence
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tillroll.sources.sheets import SHEET_HEADER_NAMES
+
+_NS = {
+    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+    "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
+}
+# Built-in number formats that show dates or times.
+_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_EPOCH = dt.datetime(1899, 12, 30)
+
+WORKBOOK_ROW_FIELDS = ["file", "sheet", "row_no", *SHEET_HEADER_NAMES]
+WORKBOOK_ROWS_SCHEMA = T.StructType(
+    [T.StructField("file", T.StringType()), T.StructField("sheet", T.StringType()), T.StructField("row_no", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in SHEET_HEADER_NAMES]
+)
+
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def _date_styles(z: zipfile.ZipFile) -> list[bool]:
+    if "xl/styles.xml" not in z.namelist():
+        return []
+    root = ElementTree.fromstring(z.read("xl/styles.xml"))
+    custom = {}
+    for fmt in root.iterfind("m:numFmts/m:numFmt", _NS):
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", fmt.get("formatCode", "")).lower()
+        custom[int(fmt.get("numFmtId"))] = bool(re.search(r"[dyhs]", code))
+    out = []
+    for xf in root.iterfind("m:cellXfs/m:xf", _NS):
+        fid = int(xf.get("numFmtId", "0"))
+        out.append(fid in _DATE_FORMAT_IDS or custom.get(fid, False))
+    return out
+
+
+def _number_text(raw: str, is_date: bool) -> str:
+    value = float(raw)
+    if is_date:
+        moment = _EPOCH + dt.timedelta(days=value)
+        moment = moment.replace(microsecond=0) + dt.timedelta(seconds=round(moment.microsecond / 1e6))
+        return moment.strftime("%Y-%m-%d %H:%M:%S")
+    if value.is_integer() and "." not in raw and "E" not in raw.upper():
+        return str(int(value))
+    return raw
+
+
+def workbook_rows(name: str, content: bytes, sheets: Sequence[str] | None = None) -> Iterator[tuple]:
+    """Rows (file, sheet, row number, eight values as text) of the selected
+    sheets; the first row of a sheet is its header and maps columns."""
+    z = zipfile.ZipFile(io.BytesIO(content))
+    book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+    rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.iterfind("rel:Relationship", _NS)}
+    shared = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
+    date_style = _date_styles(z)
+    all_sheets = book.findall("m:sheets/m:sheet", _NS)
+    chosen = all_sheets[:1] if sheets is None else [s for s in all_sheets if "*" in sheets or s.get("name") in sheets]
+    for sheet in chosen:
+        target = targets[sheet.get(f"{{{_NS['r']}}}id")]
+        part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+        root = ElementTree.fromstring(z.read(part))
+        columns: dict[int, str] | None = None
+        for row in root.iterfind("m:sheetData/m:row", _NS):
+            values: dict[int, str] = {}
+            for pos, cell in enumerate(row.iterfind("m:c", _NS)):
+                ref = cell.get("r")
+                idx = _col_index(ref) if ref else pos
+                kind = cell.get("t", "n")
+                v = cell.find("m:v", _NS)
+                if kind == "s" and v is not None:
+                    text = shared[int(v.text)]
+                elif kind == "inlineStr":
+                    text = _text(cell)
+                elif v is None or v.text is None:
+                    continue
+                elif kind == "n":
+                    style = int(cell.get("s", "0"))
+                    text = _number_text(v.text, style < len(date_style) and date_style[style])
+                elif kind == "b":
+                    text = "TRUE" if v.text == "1" else "FALSE"
+                else:
+                    text = v.text
+                values[idx] = text if text != "" else None
+            if columns is None:
+                by_header = {h: c for c, h in SHEET_HEADER_NAMES.items()}
+                columns = {i: by_header[h.strip()] for i, h in values.items() if h and h.strip() in by_header}
+                continue
+            by_col = {columns[i]: v for i, v in values.items() if i in columns}
+            yield (name, sheet.get("name"), int(row.get("r")), *[by_col.get(c) for c in SHEET_HEADER_NAMES])
+
+
+def read_workbooks(spark: SparkSession, path: str, sheets: Sequence[str] | None = None) -> DataFrame:
+    """Sheet rows of every ``*.xlsx`` workbook under ``path``.
+
+    ``sheets`` selects sheets by name (``["*"]`` for all); by default the
+    first sheet of each workbook is read.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    wanted = list(sheets) if sheets is not None else None
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for name, content in zip(pdf["path"], pdf["content"]):
+                rows.extend(workbook_rows(name, bytes(content), wanted))
+            yield pd.DataFrame(rows, columns=WORKBOOK_ROW_FIELDS)
+
+    return files.select("path", "content").mapInPandas(decode, WORKBOOK_ROWS_SCHEMA)
