@@ -84,6 +84,8 @@ def test_upload_stream_resolves_newest_upload(spark, odd_dir):
     _land(spark, files.schema, chunks[:1], landing)
     stream_uploads.run_upload_ingest(stream_uploads.upload_stream(spark, landing), table, ck)
     _land(spark, files.schema, chunks[1:], landing)
+    # The first arrival is delivered once more under another file name.
+    _land(spark, files.schema, [(os.path.join(staging, "again.parquet"), chunks[0][1])], landing)
     stream_uploads.run_upload_ingest(stream_uploads.upload_stream(spark, landing), table, ck)
     got = stream_uploads.read_upload_lines(spark, table)
     expected = uploads.ingest_csv_uploads(files)

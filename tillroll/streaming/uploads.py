@@ -10,7 +10,7 @@ resolve to the newest upload of the name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources import uploads
@@ -56,5 +56,12 @@ def read_upload_lines(spark: SparkSession, table: str) -> DataFrame:
         F.max_by("file_id", F.struct("uploaded_at", "file_id")).alias("file_id")
     )
     lines = read_epochs(spark, f"{table}/lines", LINES_SCHEMA).drop("epoch")
-    # Only uploads that were the newest of their batch were written, once each.
-    return lines.join(current, ["file_name", "file_id"], "left_semi").select(*uploads.UPLOAD_LINE_COLUMNS)
+    # An upload delivered again in a later batch is written again with the
+    # same content; one copy of each line of the current upload is kept.
+    current_lines = lines.join(current, ["file_name", "file_id"], "left_semi")
+    first = Window.partitionBy("file_name", "line_no").orderBy("file_id")
+    return (
+        current_lines.withColumn("_copy", F.row_number().over(first))
+        .where(F.col("_copy") == 1)
+        .select(*uploads.UPLOAD_LINE_COLUMNS)
+    )
