@@ -42,3 +42,21 @@ def test_read_and_append_periods(spark):
     assert rows["3"].invoice_ts == dt.datetime(2023, 1, 3, 8, 5)
     # A supplied but blank revenue stays null.
     assert rows["3"].revenue is None
+
+
+def test_supplied_revenue_drives_the_sums(spark):
+    from tillroll.operators import customers, sales, series
+
+    folder = tempfile.mkdtemp(prefix="csv-revenue-")
+    # Made-up export whose supplied revenue differs from quantity * price.
+    _write(
+        folder,
+        "x.csv",
+        "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country,TotalRevenue\n"
+        "1,A,MUG,2,2023-01-02 10:00:00,1.00,7,UK,5.00\n"
+        "2,A,MUG,1,2023-02-02 10:00:00,1.00,7,UK,1.00\n",
+    )
+    lines = read_invoice_csv(spark, folder)
+    assert sales.kpis(lines).first().total_sales == Decimal("6.000")
+    assert [r.y for r in series.monthly_revenue(lines).collect()] == [Decimal("5.000"), Decimal("1.000")]
+    assert customers.rfm_metrics(lines).first().monetary == Decimal("6.000")

@@ -2,6 +2,7 @@
 
 from tillroll.functions.columns import (
     is_blank,
+    line_revenue,
     month_end,
     month_start,
     month_text,

@@ -39,6 +39,12 @@ def revenue(quantity: str | Column = "quantity", price: str | Column = "price")
     return _col(quantity) * _col(price)
 
 
+def line_revenue(df) -> Column:
+    """Revenue of each line of ``df``: its supplied ``revenue`` column when
+    it has one, else quantity times price."""
+    return F.col("revenue") if "revenue" in df.columns else revenue()
+
+
 def month_text(ts: str | Column) -> Column:
     """Calendar month of a timestamp as ``yyyy-MM`` text, read from the
     zone-less fields (no session time zone is applied)."""

@@ -23,7 +23,7 @@ from tillroll.operators import (
     series,
 )
 from tillroll.plans import customer_models, dashboard, forecasting
-from tillroll.session import work_path
+from tillroll.session import materialize, work_path
 from tillroll.sources import export, sheets, tables, uploads
 from tillroll.streaming import lines as stream_lines
 from tillroll.streaming import uploads as stream_uploads
@@ -240,7 +240,8 @@ def naive_backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
-    rfm = customers.rfm_metrics(lines)
+    # Pareto shares and segments both read the customer table.
+    rfm = materialize(customers.rfm_metrics(lines))
     segments = customers.rfm_segments(customers.rfm_scores(rfm))
     return report.summary_report(lines, rfm, segments)
 

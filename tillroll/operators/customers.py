@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import month_text, revenue, whole_days_between
+from tillroll.functions import line_revenue, month_text, whole_days_between
 from tillroll.operators.ranking import exact_quantiles, global_rank
 from tillroll.session import materialize
 
@@ -43,7 +43,7 @@ def rfm_metrics(lines: DataFrame) -> DataFrame:
         .agg(
             F.max("invoice_ts").alias("last_ts"),
             F.count_distinct("invoice").alias("frequency"),
-            F.sum(revenue()).cast(MONEY).alias("monetary"),
+            F.sum(line_revenue(lines)).cast(MONEY).alias("monetary"),
         )
     )
     return per_customer.select(

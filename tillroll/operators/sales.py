@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import revenue
+from tillroll.functions import line_revenue
 
 # Placeholder product economics of the dashboard: no returns, flat 30% margin.
 DEFAULT_RETURN_RATE = 0.0
@@ -21,9 +21,9 @@ DEFAULT_MARGIN_RATE = Decimal("0.30")
 
 
 
-def total_sales_col() -> Column:
+def total_sales_col(lines: DataFrame) -> Column:
     """Sum of line revenue, 0 over no lines."""
-    return F.coalesce(F.sum(revenue()), F.lit(Decimal("0.000"))).cast("decimal(38,3)")
+    return F.coalesce(F.sum(line_revenue(lines)), F.lit(Decimal("0.000"))).cast("decimal(38,3)")
 
 
 def kpis(lines: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def kpis(lines: DataFrame) -> DataFrame:
     sales and orders.  Distinct counts are exact.
     """
     agg = lines.agg(
-        total_sales_col().alias("total_sales"),
+        total_sales_col(lines).alias("total_sales"),
         F.count_distinct("invoice").alias("total_orders"),
         F.count_distinct("customer_id").alias("total_customers"),
     )
@@ -54,7 +54,7 @@ def approx_kpis(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     however many distinct invoices there are.
     """
     agg = lines.agg(
-        total_sales_col().alias("total_sales"),
+        total_sales_col(lines).alias("total_sales"),
         F.approx_count_distinct("invoice", rsd).cast("double").alias("approx_orders"),
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
     )
@@ -76,7 +76,7 @@ def product_metrics(
     """Per (stock code, description): revenue, units, distinct orders and the
     placeholder return rate and margin.  A null description is its own group."""
     agg = lines.groupBy("stock_code", "description").agg(
-        F.sum(revenue()).cast("decimal(38,3)").alias("total_revenue"),
+        F.sum(line_revenue(lines)).cast("decimal(38,3)").alias("total_revenue"),
         F.sum("quantity").cast("bigint").alias("quantity_sold"),
         F.count_distinct("invoice").alias("num_orders"),
     )
@@ -98,7 +98,7 @@ def avg_margin_pct(lines: DataFrame, margin_rate: Decimal = DEFAULT_MARGIN_RATE)
     sum equals the rate times total sales; one global aggregate suffices and
     no per-product shuffle is needed.
     """
-    agg = lines.agg(total_sales_col().alias("total_sales"))
+    agg = lines.agg(total_sales_col(lines).alias("total_sales"))
     margin = F.col("total_sales") * F.lit(Decimal(margin_rate))
     return agg.select(
         F.when(F.col("total_sales") > 0, F.lit(100.0) * margin.cast("double") / F.col("total_sales").cast("double"))
@@ -112,7 +112,7 @@ def country_revenue(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("country").isNotNull())
         .groupBy("country")
-        .agg(F.sum(revenue()).cast("decimal(38,3)").alias("revenue"))
+        .agg(F.sum(line_revenue(lines)).cast("decimal(38,3)").alias("revenue"))
         .orderBy(F.desc("revenue"), F.asc("country"))
     )
 

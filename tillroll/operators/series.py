@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import month_start, month_text, revenue
+from tillroll.functions import line_revenue, month_start, month_text
 
 MONEY = "decimal(38,3)"
 
@@ -33,7 +33,7 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
     """
     return (
         lines.groupBy(month_text("invoice_ts").alias("ds"))
-        .agg(F.sum(revenue()).cast(MONEY).alias("y"))
+        .agg(F.sum(line_revenue(lines)).cast(MONEY).alias("y"))
         .orderBy(F.asc_nulls_last("ds"))
     )
 
@@ -49,7 +49,7 @@ def monthly_totals(
     dated = lines.where(F.col("invoice_ts").isNotNull())
     for k in ks:
         dated = dated.where(F.col(k).isNotNull())
-    aggs = [F.sum(revenue()).cast(MONEY).alias("y")]
+    aggs = [F.sum(line_revenue(lines)).cast(MONEY).alias("y")]
     if with_units:
         aggs.append(F.sum("quantity").cast("bigint").alias("units"))
     return dated.groupBy(*ks, month_start("invoice_ts").alias("month")).agg(*aggs)
@@ -88,7 +88,7 @@ def product_monthly_series(lines: DataFrame) -> DataFrame:
 def series_stats(lines: DataFrame) -> DataFrame:
     """One row: number of observed months and the latest month's revenue."""
     monthly = lines.where(F.col("invoice_ts").isNotNull()).groupBy(month_text("invoice_ts").alias("ds")).agg(
-        F.sum(revenue()).cast(MONEY).alias("y")
+        F.sum(line_revenue(lines)).cast(MONEY).alias("y")
     )
     return monthly.agg(
         F.count("*").alias("months"),
@@ -101,7 +101,7 @@ def series_stats_by_country(lines: DataFrame) -> DataFrame:
     monthly = (
         lines.where(F.col("invoice_ts").isNotNull() & F.col("country").isNotNull())
         .groupBy("country", month_text("invoice_ts").alias("ds"))
-        .agg(F.sum(revenue()).cast(MONEY).alias("y"))
+        .agg(F.sum(line_revenue(lines)).cast(MONEY).alias("y"))
     )
     return monthly.groupBy("country").agg(
         F.count("*").alias("months"),

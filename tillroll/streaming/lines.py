@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import month_text, revenue, whole_days_between
+from tillroll.functions import line_revenue, month_text, whole_days_between
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA
 from tillroll.streaming.tables import latest, read_epochs, write_epoch
 
@@ -49,7 +49,7 @@ def run_monthly_revenue(stream: DataFrame, table: str, checkpoint: str, once: bo
     """Maintain monthly revenue at ``table``: every trigger writes the full
     month table (complete mode; one row per month) into its epoch folder."""
     agg = stream.groupBy(month_text("invoice_ts").alias("ds")).agg(
-        F.sum(revenue()).cast("decimal(38,3)").alias("y")
+        F.sum(line_revenue(stream)).cast("decimal(38,3)").alias("y")
     )
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
@@ -73,7 +73,7 @@ def run_invoice_ledger(
     """Maintain the (invoice, customer) ledger and, optionally, the upserted
     per-customer table."""
     agg = stream.groupBy("invoice", "customer_id").agg(
-        F.sum(revenue()).cast("decimal(38,3)").alias("revenue"),
+        F.sum(line_revenue(stream)).cast("decimal(38,3)").alias("revenue"),
         F.count("*").alias("lines"),
         F.max("invoice_ts").alias("last_ts"),
     )
