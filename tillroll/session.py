@@ -14,9 +14,14 @@ def build_session(app_name: str = "tillroll", master: str | None = None) -> Spar
     """A session for running jobs from the command line.
 
     On a cluster the submitter owns master, memory and checkpoint settings;
-    only adaptive execution is switched on here, which is Spark's default.
+    here adaptive execution is switched on (Spark's default) and the web UI
+    off, so a batch run opens no server.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.adaptive.enabled", "true")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.ui.enabled", "false")
+    )
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
