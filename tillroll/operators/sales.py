@@ -151,6 +151,29 @@ def top_countries_of(countries: DataFrame, k: int = 15) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "country", "revenue")
 
 
+def product_return_rates(lines: DataFrame) -> DataFrame:
+    """Per stock code: units sold on ordinary invoices, units returned on
+    cancellation invoices (invoice text starting with ``C``), and their
+    ratio (null when nothing was sold), the measured counterpart of the
+    placeholder return rate of ``product_metrics``.  One hash aggregate
+    keyed by stock code, partial before the shuffle."""
+    cancelled = F.col("invoice").startswith("C")
+    agg = lines.groupBy("stock_code").agg(
+        F.coalesce(F.sum(F.when(~cancelled & (F.col("quantity") > 0), F.col("quantity"))), F.lit(0))
+        .cast("bigint")
+        .alias("units_sold"),
+        F.coalesce(F.sum(F.when(cancelled & (F.col("quantity") < 0), -F.col("quantity"))), F.lit(0))
+        .cast("bigint")
+        .alias("units_returned"),
+    )
+    return agg.select(
+        "stock_code",
+        "units_sold",
+        "units_returned",
+        F.when(F.col("units_sold") > 0, F.col("units_returned") / F.col("units_sold")).alias("return_rate"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over a view named ``invoice_lines``; the
 # tests compare each operator with its statement.
 
@@ -206,3 +229,16 @@ FROM ({COUNTRY_REVENUE_SQL})
 ORDER BY rank
 LIMIT 15
 """
+
+PRODUCT_RETURN_RATES_SQL = """
+WITH a AS (
+  SELECT stock_code,
+         CAST(coalesce(sum(quantity) FILTER (WHERE NOT starts_with(invoice, 'C') AND quantity > 0), 0) AS BIGINT)
+           AS units_sold,
+         CAST(coalesce(sum(-quantity) FILTER (WHERE starts_with(invoice, 'C') AND quantity < 0), 0) AS BIGINT)
+           AS units_returned
+  FROM invoice_lines GROUP BY stock_code)
+SELECT stock_code, units_sold, units_returned,
+       CASE WHEN units_sold > 0 THEN units_returned / units_sold END AS return_rate
+FROM a
+"""
