@@ -63,6 +63,10 @@ def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.product_return_rates(_lines(spark, data_dir))
 
 
+def country_canonical_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.country_canonical_revenue(_lines(spark, data_dir))
+
+
 def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.country_revenue(_lines(spark, data_dir))
 

@@ -174,6 +174,57 @@ def product_return_rates(lines: DataFrame) -> DataFrame:
     )
 
 
+# Abbreviations and older names of countries, by normalised spelling
+# (lower case, single spaces), and the normalised name they stand for.
+COUNTRY_ALIASES = {
+    "uk": "united kingdom",
+    "u.k.": "united kingdom",
+    "great britain": "united kingdom",
+    "eire": "ireland",
+    "usa": "united states",
+    "rsa": "south africa",
+}
+
+
+def country_key(col: str = "country", aliases: dict[str, str] | None = None) -> Column:
+    """Normalised country: white space trimmed and collapsed, lower case,
+    abbreviations mapped through ``aliases``."""
+    aliases = COUNTRY_ALIASES if aliases is None else aliases
+    norm = F.lower(F.regexp_replace(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""), r"\s+", " "))
+    if not aliases:
+        return norm
+    mapping = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
+    return F.coalesce(mapping[norm], norm)
+
+
+def country_canonical_revenue(lines: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
+    """Revenue per country after folding spellings together.
+
+    Spellings that normalise to the same key are one country, named by its
+    most frequent trimmed spelling (by lines; ties to the smaller text).
+    Only the distinct spellings are ranked, so the naming step is tiny; the
+    revenue is one aggregate keyed by the normalised country.
+    """
+    keyed = lines.where(F.col("country").isNotNull()).select(
+        country_key("country", aliases).alias("key"),
+        F.regexp_replace(F.col("country"), r"^\s+|\s+$", "").alias("spelling"),
+        line_revenue(lines).alias("_rev"),
+    ).where(F.col("key") != "")
+    spellings = keyed.groupBy("key", "spelling").agg(F.count("*").alias("n"), F.sum("_rev").alias("rev"))
+    w = Window.partitionBy("key").orderBy(F.desc("n"), F.asc("spelling"))
+    named = spellings.withColumn("_r", F.row_number().over(w))
+    return (
+        named.groupBy("key")
+        .agg(
+            F.max_by("spelling", F.when(F.col("_r") == 1, 1).otherwise(0)).alias("country"),
+            F.sum("rev").cast("decimal(38,3)").alias("revenue"),
+            F.array_sort(F.collect_list("spelling")).alias("spellings"),
+        )
+        .select("country", "revenue", "spellings")
+        .orderBy(F.desc("revenue"), F.asc("country"))
+    )
+
+
 # Reference SQL (DuckDB dialect) over a view named ``invoice_lines``; the
 # tests compare each operator with its statement.
 
@@ -242,3 +293,21 @@ SELECT stock_code, units_sold, units_returned,
        CASE WHEN units_sold > 0 THEN units_returned / units_sold END AS return_rate
 FROM a
 """
+
+COUNTRY_CANONICAL_REVENUE_SQL = """
+WITH k AS (
+  SELECT CASE lower(regexp_replace(regexp_replace(country, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))
+              WHEN 'uk' THEN 'united kingdom' WHEN 'u.k.' THEN 'united kingdom'
+              WHEN 'great britain' THEN 'united kingdom' WHEN 'eire' THEN 'ireland'
+              WHEN 'usa' THEN 'united states' WHEN 'rsa' THEN 'south africa'
+              ELSE lower(regexp_replace(regexp_replace(country, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) END AS key,
+         regexp_replace(country, '^\\s+|\\s+$', '', 'g') AS spelling,
+         quantity * price AS rev
+  FROM invoice_lines WHERE country IS NOT NULL),
+  s AS (SELECT key, spelling, count(*) AS n, sum(rev) AS rev FROM k WHERE key <> '' GROUP BY key, spelling),
+  r AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY n DESC, spelling) AS rn FROM s)
+SELECT max(spelling) FILTER (WHERE rn = 1) AS country, CAST(sum(rev) AS DECIMAL(38,3)) AS revenue,
+       list_sort(list(spelling)) AS spellings
+FROM r GROUP BY key
+ORDER BY revenue DESC, country
+"""
