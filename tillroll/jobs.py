@@ -59,6 +59,10 @@ def product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.product_metrics(_lines(spark, data_dir))
 
 
+def product_canonical_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.product_canonical_metrics(_lines(spark, data_dir))
+
+
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.product_return_rates(_lines(spark, data_dir))
 

@@ -225,6 +225,48 @@ def country_canonical_revenue(lines: DataFrame, aliases: dict[str, str] | None =
     )
 
 
+def product_canonical_metrics(lines: DataFrame) -> DataFrame:
+    """Product metrics per stock code, whatever the description typed.
+
+    The description shown is the most frequent spelling among the code's
+    lines after trimming and collapsing white space (ties to the smaller
+    text; null when the code never has one); ``spellings`` lists the
+    distinct stored spellings.  Revenue, units and distinct orders are one
+    aggregate keyed by stock code; the naming step ranks only the distinct
+    spellings.
+    """
+    clean = F.regexp_replace(F.regexp_replace(F.col("description"), r"^\s+|\s+$", ""), r"\s+", " ")
+    totals = lines.groupBy("stock_code").agg(
+        F.sum(line_revenue(lines)).cast("decimal(38,3)").alias("total_revenue"),
+        F.sum("quantity").cast("bigint").alias("quantity_sold"),
+        F.count_distinct("invoice").alias("num_orders"),
+    )
+    spellings = (
+        lines.where(F.col("description").isNotNull())
+        .groupBy("stock_code", "description")
+        .agg(F.count("*").alias("n"))
+        .withColumn("clean", clean)
+    )
+    votes = spellings.where(F.col("clean") != "").groupBy("stock_code", "clean").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy("stock_code").orderBy(F.desc("n"), F.asc("clean"))
+    names = votes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
+        "stock_code", F.col("clean").alias("description")
+    )
+    listed = spellings.groupBy("stock_code").agg(F.array_sort(F.collect_list("description")).alias("spellings"))
+    return (
+        totals.join(names, "stock_code", "left")
+        .join(listed, "stock_code", "left")
+        .select(
+            "stock_code",
+            "description",
+            "total_revenue",
+            "quantity_sold",
+            "num_orders",
+            F.coalesce("spellings", F.array().cast("array<string>")).alias("spellings"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) over a view named ``invoice_lines``; the
 # tests compare each operator with its statement.
 
@@ -311,3 +353,19 @@ SELECT max(spelling) FILTER (WHERE rn = 1) AS country, CAST(sum(rev) AS DECIMAL(
 FROM r GROUP BY key
 ORDER BY revenue DESC, country
 """
+
+PRODUCT_CANONICAL_METRICS_SQL = """
+WITH t AS (SELECT stock_code, CAST(sum(quantity * price) AS DECIMAL(38,3)) AS total_revenue,
+                  CAST(sum(quantity) AS BIGINT) AS quantity_sold, count(DISTINCT invoice) AS num_orders
+           FROM invoice_lines GROUP BY stock_code),
+     s AS (SELECT stock_code, description, count(*) AS n,
+                  regexp_replace(regexp_replace(description, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') AS clean
+           FROM invoice_lines WHERE description IS NOT NULL GROUP BY stock_code, description),
+     v AS (SELECT stock_code, clean, sum(n) AS n FROM s WHERE clean <> '' GROUP BY stock_code, clean),
+     nm AS (SELECT stock_code, clean AS description FROM v
+            QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY n DESC, clean) = 1),
+     l AS (SELECT stock_code, list_sort(list(description)) AS spellings FROM s GROUP BY stock_code)
+SELECT t.stock_code, nm.description, t.total_revenue, t.quantity_sold, t.num_orders,
+       coalesce(l.spellings, CAST([] AS VARCHAR[])) AS spellings
+FROM t LEFT JOIN nm USING (stock_code) LEFT JOIN l USING (stock_code)
+"""
