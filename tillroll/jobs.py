@@ -63,6 +63,10 @@ def product_canonical_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.product_canonical_metrics(_lines(spark, data_dir))
 
 
+def product_return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.product_return_matches(_lines(spark, data_dir))
+
+
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.product_return_rates(_lines(spark, data_dir))
 

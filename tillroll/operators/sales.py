@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import line_revenue
+from tillroll.functions import line_revenue, whole_days_between
 
 # Placeholder product economics of the dashboard: no returns, flat 30% margin.
 DEFAULT_RETURN_RATE = 0.0
@@ -267,6 +267,49 @@ def product_canonical_metrics(lines: DataFrame) -> DataFrame:
     )
 
 
+def product_return_matches(lines: DataFrame) -> DataFrame:
+    """Each returned line matched to the sale it most likely reverses.
+
+    A return is a line of a cancellation invoice (text starting with ``C``)
+    with negative quantity; its sale is the latest line of an ordinary
+    invoice with positive quantity for the same customer and stock code at
+    or before the return's time (ties to the larger invoice text).  Lines
+    without customer or time take no part.
+
+    This is an as-of join written as one window: sales and returns of a
+    (customer, stock code) are ordered by time, sales first at equal times,
+    and each return takes the last sale seen so far.  Only that pair's lines
+    share a task, never all lines of a customer.
+    """
+    cancelled = F.col("invoice").startswith("C")
+    base = lines.where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull())
+    sales_ = base.where(~cancelled & (F.col("quantity") > 0)).select(
+        "customer_id", "stock_code", "invoice_ts", F.lit(0).alias("kind"), "invoice",
+        F.lit(None).cast("bigint").alias("returned"),
+    )
+    returns = base.where(cancelled & (F.col("quantity") < 0)).select(
+        "customer_id", "stock_code", "invoice_ts", F.lit(1).alias("kind"), "invoice",
+        (-F.col("quantity")).alias("returned"),
+    )
+    w = (
+        Window.partitionBy("customer_id", "stock_code")
+        .orderBy("invoice_ts", "kind", "invoice")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    sale = F.when(F.col("kind") == 0, F.struct(F.col("invoice").alias("inv"), F.col("invoice_ts").alias("ts")))
+    matched = sales_.unionByName(returns).withColumn("_sale", F.last(sale, ignorenulls=True).over(w))
+    return matched.where(F.col("kind") == 1).select(
+        F.col("invoice").alias("return_invoice"),
+        "stock_code",
+        "customer_id",
+        F.col("invoice_ts").alias("return_ts"),
+        "returned",
+        F.col("_sale.inv").alias("sale_invoice"),
+        F.col("_sale.ts").alias("sale_ts"),
+        whole_days_between(F.col("_sale.ts"), F.col("invoice_ts")).alias("days_to_return"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over a view named ``invoice_lines``; the
 # tests compare each operator with its statement.
 
@@ -369,3 +412,16 @@ SELECT t.stock_code, nm.description, t.total_revenue, t.quantity_sold, t.num_ord
        coalesce(l.spellings, CAST([] AS VARCHAR[])) AS spellings
 FROM t LEFT JOIN nm USING (stock_code) LEFT JOIN l USING (stock_code)
 """
+
+PRODUCT_RETURN_MATCHES_SQL = """
+WITH b AS (SELECT * FROM invoice_lines WHERE customer_id IS NOT NULL AND invoice_ts IS NOT NULL),
+     sl AS (SELECT customer_id, stock_code, invoice_ts, max(invoice) AS invoice FROM b
+            WHERE NOT starts_with(invoice, 'C') AND quantity > 0 GROUP BY ALL),
+     r AS (SELECT invoice, stock_code, customer_id, invoice_ts, -quantity AS returned FROM b
+           WHERE starts_with(invoice, 'C') AND quantity < 0)
+SELECT r.invoice AS return_invoice, r.stock_code, r.customer_id, r.invoice_ts AS return_ts, r.returned,
+       sl.invoice AS sale_invoice, sl.invoice_ts AS sale_ts,
+       CAST(floor(epoch(r.invoice_ts - sl.invoice_ts) / 86400) AS INTEGER) AS days_to_return
+FROM r ASOF LEFT JOIN sl
+  ON r.customer_id = sl.customer_id AND r.stock_code = sl.stock_code AND r.invoice_ts >= sl.invoice_ts
+"""
