@@ -202,15 +202,23 @@ def country_canonical_revenue(lines: DataFrame, aliases: dict[str, str] | None =
 
     Spellings that normalise to the same key are one country, named by its
     most frequent trimmed spelling (by lines; ties to the smaller text).
-    Only the distinct spellings are ranked, so the naming step is tiny; the
-    revenue is one aggregate keyed by the normalised country.
+    The lines are reduced to one row per stored spelling by a partial
+    aggregate; naming and folding then work on those few rows.
     """
-    keyed = lines.where(F.col("country").isNotNull()).select(
+    # Aggregate by the stored spelling first: the normalising expressions
+    # then run once per distinct spelling, not once per line.
+    raw = (
+        lines.where(F.col("country").isNotNull())
+        .groupBy("country")
+        .agg(F.count("*").alias("n"), F.sum(line_revenue(lines)).alias("rev"))
+    )
+    keyed = raw.select(
         country_key("country", aliases).alias("key"),
         F.regexp_replace(F.col("country"), r"^\s+|\s+$", "").alias("spelling"),
-        line_revenue(lines).alias("_rev"),
+        "n",
+        "rev",
     ).where(F.col("key") != "")
-    spellings = keyed.groupBy("key", "spelling").agg(F.count("*").alias("n"), F.sum("_rev").alias("rev"))
+    spellings = keyed.groupBy("key", "spelling").agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"))
     w = Window.partitionBy("key").orderBy(F.desc("n"), F.asc("spelling"))
     named = spellings.withColumn("_r", F.row_number().over(w))
     return (
