@@ -60,3 +60,16 @@ def test_supplied_revenue_drives_the_sums(spark):
     assert sales.kpis(lines).first().total_sales == Decimal("6.000")
     assert [r.y for r in series.monthly_revenue(lines).collect()] == [Decimal("5.000"), Decimal("1.000")]
     assert customers.rfm_metrics(lines).first().monetary == Decimal("6.000")
+
+
+def test_missing_optional_columns_are_null(spark):
+    from tillroll.operators import sales
+
+    folder = tempfile.mkdtemp(prefix="csv-missing-")
+    # Made-up export without Customer ID and Country columns.
+    _write(folder, "x.csv", "Invoice,StockCode,Description,Quantity,InvoiceDate,Price\n1,A,MUG,2,2023-01-02 10:00:00,1.50\n")
+    lines = read_invoice_csv(spark, folder)
+    row = lines.first()
+    assert row.customer_id is None and row.country is None and row.revenue == Decimal("3.000")
+    k = sales.kpis(lines).first()
+    assert (k.total_orders, k.total_customers) == (1, 0)

@@ -133,3 +133,10 @@ def test_strict_scores_fail_on_equal_edges(spark, lines):
     with pytest.raises(customers.DegenerateScoresError):
         customers.rfm_scores(customers.rfm_metrics(one), on_degenerate="error")
     assert customers.rfm_scores(customers.rfm_metrics(one)).first().rfm == "111"
+
+
+def test_return_matched_to_its_sale(lines):
+    rows = sales.product_return_matches(lines).collect()
+    assert [(r.return_invoice, r.sale_invoice, r.returned, r.days_to_return) for r in rows] == [("C1009", "1008", 1, 3)]
+    rates = {r.stock_code: r.return_rate for r in sales.product_return_rates(lines).collect()}
+    assert rates["B"] == pytest.approx(1 / 8) and rates["A"] == 0.0
