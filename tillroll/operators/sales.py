@@ -217,7 +217,7 @@ def country_canonical_revenue(lines: DataFrame, aliases: dict[str, str] | None =
         F.regexp_replace(F.col("country"), r"^\s+|\s+$", "").alias("spelling"),
         "n",
         "rev",
-    ).where(F.col("key") != "")
+    )
     spellings = keyed.groupBy("key", "spelling").agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"))
     w = Window.partitionBy("key").orderBy(F.desc("n"), F.asc("spelling"))
     named = spellings.withColumn("_r", F.row_number().over(w))
@@ -227,7 +227,12 @@ def country_canonical_revenue(lines: DataFrame, aliases: dict[str, str] | None =
             F.max_by("spelling", F.when(F.col("_r") == 1, 1).otherwise(0)).alias("country"),
             F.sum("rev").cast("decimal(38,3)").alias("revenue"),
             F.array_sort(F.collect_list("spelling")).alias("spellings"),
+            # Blank names are dropped here, on the folded rows: a filter on
+            # the key itself would be pushed below the first aggregate and
+            # evaluated once per line.
+            F.max(F.length("key")).alias("_key_length"),
         )
+        .where(F.col("_key_length") > 0)
         .select("country", "revenue", "spellings")
         .orderBy(F.desc("revenue"), F.asc("country"))
     )
