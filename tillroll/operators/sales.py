@@ -260,10 +260,13 @@ def product_canonical_metrics(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .withColumn("clean", clean)
     )
-    votes = spellings.where(F.col("clean") != "").groupBy("stock_code", "clean").agg(F.sum("n").alias("n"))
-    w = Window.partitionBy("stock_code").orderBy(F.desc("n"), F.asc("clean"))
+    votes = spellings.groupBy("stock_code", "clean").agg(F.sum("n").alias("n"))
+    # Blank spellings rank last and name nothing; ordering rather than a
+    # filter keeps the folding on distinct spellings (a filter on ``clean``
+    # would be pushed below the aggregates and run once per line).
+    w = Window.partitionBy("stock_code").orderBy((F.col("clean") == "").asc(), F.desc("n"), F.asc("clean"))
     names = votes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
-        "stock_code", F.col("clean").alias("description")
+        "stock_code", F.when(F.col("clean") != "", F.col("clean")).alias("description")
     )
     listed = spellings.groupBy("stock_code").agg(F.array_sort(F.collect_list("description")).alias("spellings"))
     return (
