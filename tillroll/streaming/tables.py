@@ -24,7 +24,8 @@ def read_epochs(spark: SparkSession, path: str, schema: str, up_to: int | None =
     try:
         df = spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/epoch=*")
     except Exception as exc:  # no batch written yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+        message = str(exc)
+        if not any(m in message for m in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "Path does not exist")):
             raise
         return spark.createDataFrame([], f"{schema}, epoch bigint")
     if up_to is not None:
