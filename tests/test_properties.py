@@ -135,3 +135,43 @@ def test_decomposition_adds_up(spark):
         if r.trend is not None:
             assert math.isclose(r.trend + r.seasonal + r.resid, r.y, rel_tol=1e-12)
     assert math.isclose(sum(r.seasonal for r in rows[:12]), 0.0, abs_tol=1e-9)
+
+
+pair = st.tuples(
+    st.sampled_from(["a", "b"]),
+    st.one_of(st.none(), st.just(float("nan")), st.sampled_from([0.0, 1.0, 2.5, -4.0, 10.0])),
+    st.one_of(st.none(), st.just(float("nan")), st.sampled_from([0.0, 1.0, 3.0, -2.0])),
+)
+
+
+def _expected_errors(rows):
+    out = {}
+    for key in {k for k, _, _ in rows}:
+        use = [(y, f) for k, y, f in rows if k == key and y is not None and f is not None and y == y and f == f]
+        if not use:
+            out[key] = (0, None, None, None)
+            continue
+        e = [y - f for y, f in use]
+        kept = [(y, f) for y, f in use if not (y == 0 and f == 0)]
+        if not kept:
+            mape = None
+        elif any(y == 0 for y, _ in kept):
+            mape = float("inf")
+        else:
+            mape = 100 * sum(abs((y - f) / y) for y, f in kept) / len(kept)
+        out[key] = (len(use), sum(map(abs, e)) / len(e), math.sqrt(sum(x * x for x in e) / len(e)), mape)
+    return out
+
+
+@SETTINGS
+@given(rows=st.lists(pair, min_size=1, max_size=12))
+def test_forecast_errors_follow_the_rules(spark, rows):
+    from tillroll.operators import evaluation
+
+    df = spark.createDataFrame(rows, "k string, y double, yhat double")
+    got = {r.k: (r.n_pairs, r.mae, r.rmse, r.mape) for r in evaluation.forecast_errors(df, ["k"]).collect()}
+    expected = _expected_errors(rows)
+    assert set(got) == set(expected)
+    for key, values in expected.items():
+        for g, e in zip(got[key], values):
+            assert (g is None and e is None) or g == e or math.isclose(g, e, rel_tol=1e-12)
