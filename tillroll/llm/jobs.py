@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, decontaminate, minhash, sharding, simhash, token_counts, token_store
-from tillroll.llm.common import tokenizer_file
+from tillroll.llm import bpe, decontaminate, minhash, ppm, sharding, simhash, token_counts, token_store, toxicity
+from tillroll.llm.common import crc_bucket, tokenizer_file
 from tillroll.session import work_path
 from tillroll.sources.tables import read_table
 
@@ -67,3 +67,31 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_path(spark, "token_store", fresh=True) + "/ids"
     token_store.write(read_table(spark, data_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
     return token_store.document_checksums(spark, folder)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a byte model and a word model,
+    learnt from nine tenths of the documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    fold = crc_bucket(docs, "doc_id", 10)
+    scored = ppm.score_documents(docs, fold != 0)
+    return scored.select(
+        "doc_id", (crc_bucket(scored, "doc_id", 10) == 0).alias("held_out"),
+        "n_tokens", "n_known", "train_tokens", "base_score", "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is toxic, learnt from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_examples(spark, data_dir), score_col="score")
+    return scored.select(
+        "doc_id", (crc_bucket(scored, "doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def toxicity_examples(spark: SparkSession, data_dir: str) -> toxicity.Examples:
+    """Labelled examples outside the held-out fifth."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.fit(docs.join(labels.where(crc_bucket(labels, "doc_id", 5) != 0), "doc_id"))
