@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, decontaminate, minhash, ppm, sharding, simhash, token_counts, token_store, toxicity
+from tillroll.llm import bpe, decontaminate, minhash, ppm, repeats, sharding, simhash, token_counts, token_store, toxicity
 from tillroll.llm.common import crc_bucket, tokenizer_file
 from tillroll.session import work_path
 from tillroll.sources.tables import read_table
@@ -95,3 +95,12 @@ def toxicity_examples(spark: SparkSession, data_dir: str) -> toxicity.Examples:
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return toxicity.fit(docs.join(labels.where(crc_bucket(labels, "doc_id", 5) != 0), "doc_id"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages that occur earlier."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -88,7 +88,7 @@ def _sketch(sets: list[np.ndarray], trees: int) -> pa.Array:
     )
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def grouped_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Rows sorted by their first column, in tables that never part equal keys,
     with the places where a new key begins (and the end)."""
     held: list[pa.RecordBatch] = []
@@ -137,7 +137,7 @@ def _candidate_links(reps: DataFrame, threshold: float) -> DataFrame:
     equal = COORDINATES - 3
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in _groups(batches):
+        for rows, bounds in grouped_rows(batches):
             ids = rows.column("id").to_numpy()
             tokens = np.column_stack([rows.column(s).to_numpy() for s in _SIGNATURE]).view(np.uint8)
             a, b = [], []
@@ -210,7 +210,7 @@ def _confirmed(texts: DataFrame, words: int, threshold: float) -> DataFrame:
     exact = Fraction(str(threshold))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in _groups(batches):
+        for rows, bounds in grouped_rows(batches):
             ids, texts = rows.column("id").to_numpy(), rows.column("text").combine_chunks()
             for start, stop in zip(bounds, bounds[1:]):
                 sets = [s for some in text_slices(texts.slice(start, stop - start)) for s in shingle_sets(some, words)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +34,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.multiply.accumulate(steps, axis=1))
 
 
+def byte_sums(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and ends that hashes those runs of ``data``."""
+    power, inverse = _powers(1 << len(data).bit_length())
+    total = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUE[data] * power[: len(data)], dtype=np.uint64)])
+    return lambda starts, ends: (total[ends] - total[starts]) * inverse[starts]
+
+
 def text_slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[list[bytes]]:
     """UTF-8 texts in order, null as empty, in lists of about ``size`` bytes."""
     some, total = [], 0
@@ -61,9 +68,7 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     space = _SPACE[data]
     edge = np.flatnonzero(np.diff(np.concatenate([[True], space]).astype(np.int8)))
     starts, stops = edge[::2], edge[1::2]
-    power, inverse = _powers(1 << (len(data)).bit_length())
-    total = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUE[_LOWER[data]] * power[: len(data)], dtype=np.uint64)])
-    word = mixed((total[stops] - total[starts]) * inverse[starts])
+    word = mixed(byte_sums(_LOWER[data])(starts, stops))
     bounds = np.concatenate([[0], np.searchsorted(starts, ends)])
     run = np.zeros(max(0, len(word) - words + 1), np.uint64)
     for k in range(words):
