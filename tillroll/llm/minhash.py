@@ -40,7 +40,8 @@ from tillroll.llm.components import components
 from tillroll.llm.shingles import mixed, shingle_sets, text_slices
 
 COORDINATES = 64
-NODE_DOCS = 400
+#: What one task compares exhaustively in a fraction of a second.
+NODE_DOCS = 2000
 GROUP_DOCS = 1000
 MARGIN = 0.2
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 63, COORDINATES + 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
