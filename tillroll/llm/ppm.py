@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import doc_text, materialize
-from tillroll.llm.shingles import mixed, text_slices
+from tillroll.llm.shingles import earlier_equals, mixed, text_slices
 
 ORDER = 5
 HELD_WORDS = 300_000
@@ -160,17 +160,6 @@ class Trie:
         return np.bincount(owner, weights=self.log10(distinct)[place], minlength=len(words))
 
 
-def earlier_equals(keys: np.ndarray) -> np.ndarray:
-    """For each entry, how many entries before it are equal."""
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-    starts = np.flatnonzero(new)
-    out = np.empty(len(keys), np.int64)
-    out[order] = np.arange(len(keys)) - starts[np.cumsum(new) - 1]
-    return out
-
-
 def adapted(chance: np.ndarray, words: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Probabilities of words (numbered, in reading order) mixed with what their
     documents have shown before them."""

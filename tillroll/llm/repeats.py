@@ -7,9 +7,10 @@ earlier place: in a document with a smaller id, or earlier in the same one.
    bytes from there, so that every string of ``LENGTH`` bytes holds one at the
    same offset wherever it occurs.  Copies within a batch are marked once.
 2. Anchors with equal hashes meet.  If the bytes around them, as far as a common
-   string can reach, have been seen before, all of these are covered.  Only the
-   first of each kind of surroundings is looked at further, where there are
-   several: these are the edges of repeated passages.
+   string can reach, have been seen before, all of these are covered.  Of other
+   surroundings only the first of each kind is looked at further, and only beside
+   others that agree with it for ``LEFT`` bytes before the anchor or ``RIGHT``
+   behind it, as any common string must: these are the edges of repeated passages.
 3. For them the surroundings themselves are fetched.  Neighbouring bytes in which
    the same surroundings agree become one symbol, and a suffix array over these
    short rows of symbols shows how far each agrees with an earlier one.
@@ -31,12 +32,15 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.common import doc_text, materialize
 from tillroll.llm.minhash import grouped_rows
-from tillroll.llm.shingles import byte_sums, mixed
+from tillroll.llm.shingles import byte_sums, earlier_equals, mixed
 from tillroll.llm.suffix_array import common_prefixes, suffix_array
 
 LENGTH = 100
-GRAM = 32
+GRAM = 16
 BEFORE = LENGTH - GRAM
+LEFT = 42
+RIGHT = LENGTH + 1 - LEFT
+HIGH = np.uint64(0xFFFFFFFFFFFF0000)
 #: Surroundings in one group up to which a suffix array is built.
 GROUP = 256
 
@@ -52,12 +56,10 @@ def _sliding(extreme: np.ufunc, x: np.ndarray, width: int, fill: int) -> np.ndar
     return extreme(back[: len(x) - width + 1], ahead[width - 1 : len(x)])
 
 
-def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors in texts laid end to end: place, text, hash, and hash of all bytes
-    within reach."""
-    nothing = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))
-    if len(data) < LENGTH:
-        return nothing
+def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchors in texts laid end to end, each of ``LENGTH`` bytes or more: place,
+    text, hash, hash of all bytes within reach, and short hashes (16 bits) of the
+    ``LEFT`` bytes before and the ``RIGHT`` behind, 0 where there are fewer."""
     of_run = byte_sums(data)
     grams = mixed(of_run(np.arange(len(data) - GRAM + 1), np.arange(GRAM, len(data) + 1)))
     width = BEFORE + 1
@@ -72,11 +74,17 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     text = owner[place]
     left, right = np.maximum(place - BEFORE, starts[text]), np.minimum(place + LENGTH, ends[text])
     around = mixed(of_run(left, right) ^ mixed((place - left).astype(np.uint64) * np.uint64(1000) + (right - place).astype(np.uint64)))
-    return place, text, grams[place], around
+    sides = [np.zeros(len(place), np.uint64) for _ in range(2)]
+    for side, some, start, end in ((sides[0], place - left >= LEFT, place - LEFT, place), (sides[1], right - place >= RIGHT, place, place + RIGHT)):
+        side[some] = (mixed(of_run(start[some], end[some])) >> np.uint64(48)) | np.uint64(1)
+    return place, text, grams[place], around, *sides
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, t, text) to anchors (hash, id, at, t, around, left, right)."""
+    """(id, t, text) to anchors.  Rows are many, so their parts are packed: ``code``
+    holds the hash and the short one behind it, ``around`` the hash of all bytes
+    within reach and the short one before it, ``spot`` the place in the text, the
+    bytes within reach behind it and ``t``."""
     for batch in batches:
         first: dict[bytes, tuple[int, int, bytes]] = {}
         for i, t, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
@@ -94,11 +102,14 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 size += len(some[-1][2])
             ends = np.cumsum([len(r[2]) for r in some])
             starts = np.concatenate([[0], ends[:-1]])
-            place, text, code, around = anchors(np.frombuffer(b"".join(r[2] for r in some), np.uint8), ends)
-            ids, ts = np.array([r[0] for r in some], np.int64), np.array([r[1] for r in some], np.int32)
-            left, right = np.minimum(place - starts[text], BEFORE), np.minimum(ends[text] - place, LENGTH)
-            columns = [code.view(np.int64), ids[text], (place - starts[text]).astype(np.int32), ts[text], around.view(np.int64), left.astype(np.int16), right.astype(np.int16)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["code", "id", "at", "t", "around", "left", "right"])
+            place, text, code, around, before, behind = anchors(np.frombuffer(b"".join(r[2] for r in some), np.uint8), ends)
+            ids, ts = np.array([r[0] for r in some], np.int64), np.array([r[1] for r in some], np.int64)
+            code = (code & HIGH) | behind
+            around = (around & HIGH) | before
+            spot = (place - starts[text]) << 23 | np.minimum(ends[text] - place, LENGTH) << 16 | ts[text]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (code.view(np.int64), ids[text], spot, around.view(np.int64))], names=["code", "id", "spot", "around"]
+            )
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,23 +117,25 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, bounds in grouped_rows(batches):
         sizes = np.diff(bounds)
         several = np.repeat(sizes > 1, sizes)
-        code, i, at, t, around, left, right = (c.to_numpy()[several] for c in rows.columns)
+        anchor, code, i, spot, around = (c.to_numpy()[several] for c in rows.columns)
         if not len(code):
             continue
-        group = np.repeat(np.arange(len(sizes)), sizes)[several]
-        order = np.lexsort((np.arange(len(code)), around, group))
-        new = np.concatenate([[True], (np.diff(group[order]) != 0) | (around[order][1:] != around[order][:-1])])
-        first = np.zeros(len(code), bool)
-        first[order[new]] = True
-        kinds = np.bincount(group[first], minlength=len(sizes))
-        edge = first & (kinds[group] > 1)
-        covered = ~first & (left.astype(int) + right >= LENGTH)
-        start, end = np.where(covered, at - left, at), np.where(covered, at + right, at)
-        keep = edge | covered
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(code[keep], mask=covered[keep]), *[pa.array(np.ascontiguousarray(x[keep]).astype(k)) for x, k in ((i, np.int64), (t, np.int32), (start, np.int32), (end, np.int32))]],
-            names=["code", "id", "t", "start", "end"],
-        )
+        at, t = spot >> 23, (spot & 0xFFFF).astype(np.int32)
+        left, right = np.minimum(at, BEFORE), spot >> 16 & 127
+        first = earlier_equals(mixed(anchor.view(np.uint64)) + around.view(np.uint64)) == 0
+        covered = ~first & (left + right >= LENGTH)
+        out = [(None, i[covered], t[covered], (at - left)[covered], (at + right)[covered])]
+        for salt, short in enumerate((around & 0xFFFF, code & 0xFFFF)):
+            some = np.flatnonzero(first & (short > 0))
+            group = mixed(mixed(anchor[some].view(np.uint64) + np.uint64(salt)) + short[some].astype(np.uint64))
+            _, place, n = np.unique(group, return_inverse=True, return_counts=True)
+            edge = n[place] > 1
+            some, group = some[edge], group[edge]
+            out.append((group.view(np.int64), i[some], t[some], at[some], at[some]))
+        for group, *columns in out:
+            code = pa.nulls(len(columns[0]), pa.int64()) if group is None else pa.array(group)
+            kinds = [np.int64, np.int32, np.int32, np.int32]
+            yield pa.RecordBatch.from_arrays([code, *[pa.array(x.astype(k)) for x, k in zip(columns, kinds)]], names=["code", "id", "t", "start", "end"])
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,6 +153,20 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["code", "id", "at", "t", "before", "after"])
 
 
+def _leaders(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each cell the first row with the same value in that column, and whether
+    no other row has it."""
+    order = np.argsort(cells, axis=0, kind="stable")
+    ordered = np.take_along_axis(cells, order, axis=0)
+    new = np.ones((len(cells) + 1, cells.shape[1]), bool)
+    new[1:-1] = ordered[1:] != ordered[:-1]
+    begins = np.maximum.accumulate(np.where(new[:-1], np.arange(len(cells))[:, None], 0), axis=0)
+    leader, single = np.empty_like(order), np.empty(cells.shape, bool)
+    np.put_along_axis(leader, order, np.take_along_axis(order, begins, axis=0), axis=0)
+    np.put_along_axis(single, order, new[:-1] & new[1:], axis=0)
+    return leader, single
+
+
 def repeated_spans(before: list[bytes], after: list[bytes]) -> list[tuple[int, int, int]]:
     """``(row, start, end)`` around the common place: what a row shares with an
     earlier one in strings of ``LENGTH`` bytes.  Rows are pairwise different."""
@@ -150,14 +177,17 @@ def repeated_spans(before: list[bytes], after: list[bytes]) -> list[tuple[int, i
         if b:
             cells[j, BEFORE - len(b) : BEFORE] = np.frombuffer(b, np.uint8)
         cells[j, BEFORE : BEFORE + len(a)] = np.frombuffer(a, np.uint8)
-    # In each column, the first row with the same byte.
-    order = np.argsort(cells, axis=0, kind="stable")
-    ordered = np.take_along_axis(cells, order, axis=0)
-    new = np.ones((rows, width), bool)
-    new[1:] = ordered[1:] != ordered[:-1]
-    leader = np.take_along_axis(order, np.maximum.accumulate(np.where(new, np.arange(rows)[:, None], 0), axis=0), axis=0)
-    same_as = np.empty_like(leader)
-    np.put_along_axis(same_as, order, leader, axis=0)
+    same_as, single = _leaders(cells)
+    # Common strings hold the anchor, so a row ends where it agrees with no other.
+    columns = np.arange(width)
+    start = np.where(single[:, :BEFORE], columns[:BEFORE] + 1, 0).max(axis=1)
+    end = np.where(single[:, BEFORE:], columns[BEFORE:], width).min(axis=1)
+    numbers = np.flatnonzero(end - start >= LENGTH)
+    if len(numbers) < 2:
+        return []
+    inside = (columns >= start[numbers, None]) & (columns < end[numbers, None])
+    rows = len(numbers)
+    same_as, _ = _leaders(np.where(inside, cells[numbers], 256 + np.arange(rows)[:, None]))
     edges = np.concatenate([[0], np.flatnonzero((same_as[:, 1:] != same_as[:, :-1]).any(axis=0)) + 1, [width]])
     blocks = len(edges) - 1
     symbols = same_as[:, edges[:-1]] + np.arange(blocks) * rows + rows + 1
@@ -186,7 +216,7 @@ def repeated_spans(before: list[bytes], after: list[bytes]) -> list[tuple[int, i
         row, block = divmod(int(s), blocks + 1)
         start, end = int(edges[block]), int(edges[min(block + best[s], blocks)])
         if end - start >= LENGTH:
-            found.append((row, start - BEFORE, end - BEFORE))
+            found.append((int(numbers[row]), start - BEFORE, end - BEFORE))
     return found
 
 
@@ -224,11 +254,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``docs`` with ``kept`` (the remaining bytes, binary), ``n_removed`` and
     ``n_spans`` (runs of removed bytes)."""
     text = doc_text(text_col).cast("binary")
-    key = [F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(1 << 63))).alias("id"), F.hash(text).alias("t")]
+    key = [F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(1 << 63))).alias("id"), F.hash(text).bitwiseAND(0xFFFF).alias("t")]
     texts = docs.select(*key, text.alias("data"))
-    marked = texts.mapInArrow(_mark, "code bigint, id bigint, at int, t int, around bigint, left smallint, right smallint")
+    marked = texts.mapInArrow(_mark, "code bigint, id bigint, spot bigint, around bigint")
+    anchor = F.shiftright("code", 16).alias("anchor")
     met = materialize(
-        marked.repartition("code").sortWithinPartitions("code", "id", "at").mapInArrow(_meet, "code bigint, id bigint, t int, start int, end int")
+        marked.repartition(anchor).select(anchor, "*").sortWithinPartitions("anchor", "id", "spot").mapInArrow(_meet, "code bigint, id bigint, t int, start int, end int")
     )
     edges = met.where("code is not null").groupBy("id", "t").agg(F.collect_list(F.struct("code", "start")).alias("edges"))
     surroundings = (

@@ -34,6 +34,19 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.multiply.accumulate(steps, axis=1))
 
 
+def earlier_equals(keys: np.ndarray) -> np.ndarray:
+    """For each entry, how many entries before it are equal."""
+    if not len(keys):
+        return np.zeros(0, np.int64)
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    starts = np.flatnonzero(new)
+    out = np.empty(len(keys), np.int64)
+    out[order] = np.arange(len(keys)) - starts[np.cumsum(new) - 1]
+    return out
+
+
 def byte_sums(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function of starts and ends that hashes those runs of ``data``."""
     power, inverse = _powers(1 << len(data).bit_length())
