@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from tests.fixtures import tiny_lines
+from tillroll.session import work_path
 from tillroll.operators import customers, sales, series
 from tillroll.sources import export
 
@@ -34,3 +35,10 @@ def test_text_with_commas_quotes_and_line_breaks(spark):
     export.write_csv(df, out)
     back = export.read_csv(spark, out, "x string, y string")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_text_keeps_spaces_at_its_ends(spark):
+    path = work_path(spark, "export_spaces", fresh=True) + "/csv"
+    rows = [(" MUG ", "a,b "), ("TEA  POT", ' "x"')]
+    export.write_csv(spark.createDataFrame(rows, "a string, b string"), path)
+    assert sorted(map(tuple, export.read_csv(spark, path).collect())) == sorted(rows)

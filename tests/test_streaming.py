@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
+from tillroll import jobs
 from tillroll.operators import customers, sales, series
+from tillroll.session import work_path
 from tillroll.sources import tables, uploads
 from tillroll.streaming import lines as stream_lines
 from tillroll.streaming import uploads as stream_uploads
@@ -91,3 +93,9 @@ def test_upload_stream_resolves_newest_upload(spark, odd_dir):
     expected = uploads.ingest_csv_uploads(files)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_table_of_several_parts_is_consumed_whole(spark, small_dir):
+    folder = work_path(spark, "parts", fresh=True)
+    tables.invoice_lines(spark, small_dir).limit(500).repartition(3).write.parquet(f"{folder}/invoice_lines.parquet")
+    assert jobs.streaming_kpis(spark, folder).collect() == jobs.kpis(spark, folder).collect()

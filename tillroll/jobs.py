@@ -351,16 +351,24 @@ def _stream_paths(spark: SparkSession, name: str, source: str) -> tuple[str, str
     return work_path(spark, "streams", name, key, "table"), work_path(spark, "streams", name, key, "checkpoint")
 
 
+def _arriving(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern of a table's files, for a table that is one file
+    as well as for a folder of parts."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (path.toString(), "*.parquet") if status.isDirectory() else (data_dir, path.getName())
+
+
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumes the invoice-line table as a stream, then reads the month table."""
     table, checkpoint = _stream_paths(spark, "monthly_revenue", data_dir)
-    stream_lines.run_monthly_revenue(stream_lines.line_stream(spark, data_dir, "invoice_lines.parquet"), table, checkpoint)
+    stream_lines.run_monthly_revenue(stream_lines.line_stream(spark, *_arriving(spark, data_dir, "invoice_lines")), table, checkpoint)
     return stream_lines.read_monthly_revenue(spark, table)
 
 
 def streaming_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _stream_paths(spark, "kpis", data_dir)
-    stream_lines.run_invoice_ledger(stream_lines.line_stream(spark, data_dir, "invoice_lines.parquet"), table, checkpoint)
+    stream_lines.run_invoice_ledger(stream_lines.line_stream(spark, *_arriving(spark, data_dir, "invoice_lines")), table, checkpoint)
     return stream_lines.kpis_from_ledger(stream_lines.read_ledger(spark, table))
 
 
@@ -368,14 +376,14 @@ def streaming_rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _stream_paths(spark, "rfm", data_dir)
     ledger, customers_table = f"{table}/ledger", f"{table}/customers"
     stream_lines.run_invoice_ledger(
-        stream_lines.line_stream(spark, data_dir, "invoice_lines.parquet"), ledger, checkpoint, customers_table
+        stream_lines.line_stream(spark, *_arriving(spark, data_dir, "invoice_lines")), ledger, checkpoint, customers_table
     )
     return stream_lines.rfm_from_tables(spark, ledger, customers_table)
 
 
 def streaming_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _stream_paths(spark, "upload_ingest", data_dir)
-    stream_uploads.run_upload_ingest(stream_uploads.upload_stream(spark, data_dir, "upload_files.parquet"), table, checkpoint)
+    stream_uploads.run_upload_ingest(stream_uploads.upload_stream(spark, *_arriving(spark, data_dir, "upload_files")), table, checkpoint)
     return stream_uploads.read_upload_lines(spark, table)
 
 

@@ -35,16 +35,18 @@ def line_cohort_month(lines: DataFrame) -> DataFrame:
 
     The per-customer minimum is joined back to the lines; adaptive execution
     broadcasts it when its measured size allows and otherwise splits a hot
-    customer's partition (skew join).
+    customer's partition (skew join).  Lines without a customer stay out of the
+    join, where they would all meet in one partition.
     """
     first = (
         lines.where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull())
         .groupBy("customer_id")
         .agg(F.min("invoice_ts").alias("_first_ts"))
     )
-    return lines.join(first, "customer_id", "left").select(
-        *[F.col(c) for c in lines.columns], month_start("_first_ts").alias("cohort_month")
-    )
+    month = month_start("_first_ts").alias("cohort_month")
+    tagged = lines.where(F.col("customer_id").isNotNull()).join(first, "customer_id", "left").select(*lines.columns, month)
+    guests = lines.where(F.col("customer_id").isNull()).withColumn("_first_ts", F.lit(None).cast("timestamp_ntz"))
+    return tagged.unionByName(guests.select(*lines.columns, month))
 
 
 def cohort_counts(lines: DataFrame) -> DataFrame:
