@@ -70,8 +70,10 @@ def find_passages(
     # The words are bound to a name of their own, or Spark would part the text
     # anew for every window.
     hashed = split.withColumn("codes", F.transform(F.array("w"), codes_of)[0])
+    # The outer form keeps Spark from working out all codes twice, once to see
+    # whether there are any.
     found = (
-        hashed.select("t0", "t1", "w", F.posexplode("codes").alias("entry", "code"))
+        hashed.select("t0", "t1", "w", F.posexplode_outer("codes").alias("entry", "code"))
         .join(codes, "code")
         .select("t0", "t1", (F.col("entry") % F.size("w")).alias("at"), "w", F.explode("candidates").alias("item_words"))
         .where(F.slice("w", F.col("at") + 1, F.size("item_words")) == F.col("item_words"))

@@ -33,7 +33,8 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text") -> D
     """``keys`` with the two halves ``f0`` and ``f1`` of each text's fingerprint.
     ``keys`` must tell the texts apart."""
     words = texts.select(*keys, F.array_distinct(F.split(F.lower(doc_text(text_col)), r"\s+")).alias("words"))
-    terms = words.select(*keys, F.explode("words").alias("word"))
+    # The outer form keeps Spark from parting each text twice.
+    terms = words.select(*keys, F.explode_outer("words").alias("word"))
     terms = terms.select(
         *keys,
         F.length("word").cast("long").alias("weight"),
