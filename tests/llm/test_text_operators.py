@@ -201,6 +201,25 @@ def test_language_model_base_scores_and_chances(docs, empty):
     assert ppm.score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_learns_the_order_of_words(spark):
+    # Invented phrases; the asked texts have the same words in another order.
+    phrase = "the quick fox sees a lazy dog near some old stone well"
+    other = " ".join(sorted(phrase.split()))
+    rows = [(2 * i + 1, phrase) for i in range(20)] + [(0, phrase), (2, other), (4, "zq zq vx " + phrase)]
+    asked = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = _by_id(ppm.score_documents(asked, F.col("doc_id") % 2 == 1))
+    assert got[0].score > got[2].score / 4
+
+
+def test_language_model_loses_no_context(docs):
+    # However few contexts are sent to all tasks, the scores are the same.
+    all_sent, few_sent = (
+        _by_id(ppm.score_documents(docs, F.col("doc_id") % 2 == 1, frequent_contexts=n)) for n in (1_000_000, 20)
+    )
+    for i, r in all_sent.items():
+        assert math.isclose(r.score, few_sent[i].score, rel_tol=1e-9)
+
+
 def test_byte_chances_sum_to_one():
     words = [b"anan", b"ant", b"the", b"then"]
     levels, (codes, _) = [], ppm.byte_events(words)
