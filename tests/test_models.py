@@ -60,6 +60,19 @@ def test_kmeans_laws(spark, rfm, tmp_path):
     assert list(money.sort_values().index) == [0, 1, 2, 3]
 
 
+def test_kmeans_goes_on_until_no_customer_moves(spark):
+    # Made-up customers evenly along a short line: the fits stop at once, and the
+    # clusters need far more than 50 further steps to even out.
+    ids = spark.range(3000).select(F.col("id").alias("customer_id"))
+    std = ids.select("customer_id", (F.col("customer_id") * 1e-8).alias("recency_z"), F.lit(0.0).alias("frequency_z"), F.lit(0.0).alias("monetary_z"))
+    rfm = ids.withColumn("monetary", F.col("customer_id"))
+    assigned, centres, _ = models.cluster_customers(std, rfm, k=8, starts=1)
+    means = std.join(assigned, "customer_id").groupBy("cluster").agg(F.avg("recency_z").alias("m")).collect()
+    centre = {r.cluster: r.recency_z for r in centres.collect()}
+    assert len(means) == 8
+    assert all(abs(r.m - centre[r.cluster]) < 1e-13 for r in means)
+
+
 def test_regression_fits_exact_linear_target(spark, tmp_path):
     # Made-up lines whose revenue is exactly quantity * price.
     rows = [(int(q), float(p), int(c)) for q, p, c in zip(range(1, 200), np.linspace(1, 5, 199), range(199))]
