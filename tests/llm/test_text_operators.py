@@ -94,6 +94,24 @@ def test_near_duplicates_equal_all_pairs(docs, empty, monkeypatch, node_docs, gr
     assert minhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_on_one_template_never_meet_all_at_once(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "NODE_DOCS", 10)
+    monkeypatch.setattr(minhash, "GROUP_DOCS", 10)
+    sizes, confirm = [], minhash._confirmed
+
+    def counted(texts, *options):
+        sizes.append(texts.groupBy("part").count().agg(F.max("count")).first()[0])
+        return confirm(texts, *options)
+
+    monkeypatch.setattr(minhash, "_confirmed", counted)
+    # Invented texts that share 30 words of 36; the last two differ in one word.
+    texts = [" ".join([f"form{k}" for k in range(30)] + [f"own{i}x{k}" for k in range(6)]) for i in range(80)]
+    docs = spark.createDataFrame([*enumerate(texts), (80, texts[79] + " more")], "doc_id bigint, text string")
+    got = _by_id(minhash.near_duplicate_groups(docs, words=1))
+    assert {i: r.component_id for i, r in got.items()} == {i: min(i, 79) for i in range(81)}
+    assert len(sizes) == 2 and max(sizes) < 50
+
+
 def test_near_duplicates_keep_rows_without_id(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f")], "doc_id bigint, text string")
     assert minhash.drop_near_duplicates(docs).count() == 3

@@ -17,8 +17,9 @@ similarity reaches the threshold, and linked documents form groups.
 3. The comparisons up to here estimate similarity with a wide margin and only
    form candidate groups.  Within those, links are confirmed on the full sets of
    shingles.  A group of more than ``GROUP_DOCS`` is dealt out in parts that
-   share the group's first document; whatever isn't connected to it there is
-   compared with all parts.
+   share the group's first document.  Whatever isn't connected to it there is
+   compared with the whole group, in pairs of blocks of about ``NODE_DOCS``, so
+   that no task holds more than two blocks of a group at once.
 
 Texts without words are linked with nothing.  Rows that repeat an id count as one
 document.  A row without an id can't be named as a copy: it stays, without a
@@ -285,12 +286,24 @@ def _linked(texts: DataFrame, reps: DataFrame, words: int, threshold: float) ->
         return materialize(_confirmed(rows.join(texts, "id").select(part, place, "id", "text"), words, threshold))
 
     roots = confirmed(dealt)
-    apart = roots.join(placed.where("parts > 1"), "id").where("root <> component")
-    if apart.isEmpty():
+    connected = F.col("root") == F.col("component")
+    split = placed.where("parts > 1").select("component", "id").join(roots.select("id", "root").distinct(), "id")
+    blocks = (
+        split.groupBy("component")
+        .agg(F.ceil(F.count_if(~connected) / NODE_DOCS).alias("apart"), F.ceil(F.count_if(connected) / NODE_DOCS).alias("joined"))
+        .where("apart > 0")
+    )
+    blocks = materialize(blocks)
+    if blocks.isEmpty():
         return roots.where("id <> root").select("id", F.col("root").alias("component"))
-    # Documents that their part doesn't connect to the group's first one.
-    apart = apart.select(*placed.columns).withColumn("share", shares)
-    again = confirmed(dealt.where("parts > 1").unionByName(apart).distinct())
+    # Blocks of documents apart from the group's first one come before those of
+    # documents connected to it, which needn't meet each other again.
+    lot, count = F.xxhash64("id", F.lit(1)), F.col("apart") + F.col("joined")
+    block = F.when(connected, F.col("apart") + F.pmod(lot, "joined")).otherwise(F.pmod(lot, "apart"))
+    others = F.sequence(F.lit(0).cast("bigint"), F.when(connected, F.col("apart")).otherwise(count) - 1)
+    met = split.join(blocks, "component").select("component", "id", block.alias("block"), count.alias("count"), F.explode(others).alias("other"))
+    pair = F.least("block", "other") * F.col("count") + F.greatest("block", "other")
+    again = confirmed(met.where("block <> other").select("component", "id", pair.alias("share")))
     return components(roots.unionByName(again).select(F.col("id").alias("a"), F.col("root").alias("b")))
 
 
