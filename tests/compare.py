@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["invoice_lines", "sheet_rows", "upload_files", "forecast_uploads"]
+TABLES = ["invoice_lines", "sheet_rows", "upload_files", "forecast_uploads", "cost_prices"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import (
     cohorts,
+    cube,
     customers,
     evaluation,
     forecast,
+    ledger,
+    margins,
     models,
     prepare,
     recommend,
@@ -23,6 +26,7 @@ from tillroll.operators import (
     series,
 )
 from tillroll.plans import customer_models, dashboard, forecasting
+from tillroll.plans.common import write_tables
 from tillroll.session import materialize, work_path
 from tillroll.sources import export, sheets, tables, uploads
 from tillroll.streaming import lines as stream_lines
@@ -87,6 +91,26 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_countries(_lines(spark, data_dir))
 
 
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of the revenue page for every setting of its three filters."""
+    return cube.revenue_cube(_lines(spark, data_dir))
+
+
+def customer_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes margins per product and customer, per product, and overall, and
+    returns the first of these tables."""
+    out_dir = work_path(spark, "margins")
+    table = f"{out_dir}/customer_margin"
+    margins.customer_margin(_lines(spark, data_dir), tables.cost_prices(spark, data_dir)).write.mode("overwrite").parquet(table)
+    written = spark.read.parquet(table)
+    write_tables(
+        spark,
+        {"product_margin": margins.margin_totals(written, ["stock_code"]), "overall_margin": margins.margin_totals(written, [])},
+        out_dir,
+    )
+    return written
+
+
 # Series ------------------------------------------------------------------
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,6 +268,21 @@ def upload_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_file_checks(tables.upload_files(spark, data_dir))
 
 
+def sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrites the ledger of loaded lines, yearly sheets and uploads, and reads it
+    back.  A rerun gives the same table."""
+    merged = ledger.sales_ledger(
+        {
+            "in_loaded": _lines(spark, data_dir),
+            "in_sheets": sheets.ingest_sheet_rows(tables.sheet_rows(spark, data_dir)),
+            "in_uploads": uploads.ingest_csv_uploads(tables.upload_files(spark, data_dir)),
+        }
+    )
+    path = work_path(spark, "sales_ledger", "lines")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # Forecast scoring, reports and exports -------------------------------------
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(app_name: str = "tillroll", master: str | None = None) -> SparkSession:
@@ -88,3 +89,20 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read from there.
+
+    Like ``materialize``, but compressed, and later readers take only the
+    columns that they use.
+    """
+    path = work_path(df.sparkSession, name, fresh=True) + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """``df``, marked for broadcasting if it has at most ``rows`` rows; beyond
+    that the planner chooses the join."""
+    return F.broadcast(df) if df.count() <= rows else df

@@ -39,6 +39,8 @@ FORECAST_UPLOADS_SCHEMA = (
     "yhat_lower double, yhat_upper double"
 )
 
+COST_PRICES_SCHEMA = "entry_id bigint, stock_code string, month date, unit_cost decimal(12,3)"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -66,3 +68,8 @@ def upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded monthly forecasts, one row per value."""
     return spark.read.schema(FORECAST_UPLOADS_SCHEMA).parquet(table_path(data_dir, "forecast_uploads"))
+
+
+def cost_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost price list, one row per entry of a product's cost in a month."""
+    return spark.read.schema(COST_PRICES_SCHEMA).parquet(table_path(data_dir, "cost_prices"))
