@@ -6,6 +6,7 @@ allows; jobs that write tables or train models run when called).
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -289,6 +290,10 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.uploaded_forecast_errors(tables.forecast_uploads(spark, data_dir))
 
 
+def forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.forecast_tracking(tables.forecast_uploads(spark, data_dir), _lines(spark, data_dir))
+
+
 def naive_backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.naive_backtest_errors(_lines(spark, data_dir))
 
@@ -364,6 +369,22 @@ def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.similar_customers(recommend.interaction_matrix(_lines(spark, data_dir)))
 
 
+def similar_customers_lookup(
+    spark: SparkSession, data_dir: str, customer_ids: Iterable[int] = (14000, 15000, 15001, 15010, 99)
+) -> DataFrame:
+    """The five most similar customers of those asked for."""
+    return recommend.similar_customers_lookup(recommend.interaction_matrix(_lines(spark, data_dir)), customer_ids)
+
+
+def approx_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.approx_similar_customers(recommend.interaction_matrix(_lines(spark, data_dir)))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    return recommend.product_recommendations(lines, recommend.similar_customers(recommend.interaction_matrix(lines)))
+
+
 # Model forecasts -------------------------------------------------------------
 
 def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
