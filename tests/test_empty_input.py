@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tillroll.operators import cohorts, customers, evaluation, prepare, recommend, report, sales, series
+from tillroll.operators import cohorts, cube, customers, evaluation, ledger, prepare, recommend, report, sales, series
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA
 
 
@@ -42,6 +42,11 @@ OPERATORS = [
     evaluation.naive_backtest_errors,
     recommend.interaction_matrix,
     lambda df: recommend.similar_customers(recommend.interaction_matrix(df)),
+    lambda df: recommend.similar_customers_lookup(recommend.interaction_matrix(df), [1]),
+    lambda df: recommend.approx_similar_customers(recommend.interaction_matrix(df)),
+    lambda df: recommend.product_recommendations(df, recommend.similar_customers(recommend.interaction_matrix(df))),
+    cube.revenue_cube,
+    lambda df: ledger.sales_ledger({"loaded": df, "again": df}),
 ]
 
 

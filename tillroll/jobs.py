@@ -18,17 +18,19 @@ from tillroll.operators import (
     evaluation,
     forecast,
     ledger,
+    linear,
     margins,
     models,
     prepare,
     recommend,
+    reorder,
     report,
     sales,
     series,
 )
 from tillroll.plans import customer_models, dashboard, forecasting
 from tillroll.plans.common import write_tables
-from tillroll.session import materialize, work_path
+from tillroll.session import materialize, stored, work_path
 from tillroll.sources import export, sheets, tables, uploads
 from tillroll.streaming import lines as stream_lines
 from tillroll.streaming import uploads as stream_uploads
@@ -355,6 +357,34 @@ def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics
 
 
+def profit_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit of customers' lines by least squares on their other numbers: saves the
+    model and its errors, and returns the test rows with their predictions."""
+    lines = _lines(spark, data_dir).where(F.col("customer_id").isNotNull())
+    costed = margins.with_unit_cost(lines, tables.cost_prices(spark, data_dir)).where(F.col("unit_cost").isNotNull())
+    rows = costed.select(
+        *lines.columns,
+        "unit_cost",
+        (F.col("quantity") * F.col("price")).cast("decimal(33,3)").alias("revenue"),
+        (F.col("quantity") * (F.col("price") - F.col("unit_cost"))).cast("decimal(38,3)").alias("profit"),
+    )
+    features = ["quantity", "price", "customer_id", "unit_cost", "revenue"]
+    scored, fitted = linear.holdout_regression(rows, "profit", features, keys=lines.columns)
+    fitted.save(spark, work_path(spark, "models", "profit"))
+    result = stored(scored.select(*features, "profit", "predicted"), "profit_regression")
+    linear.regression_errors(result, "profit").write.mode("overwrite").parquet(work_path(spark, "models", "profit_errors"))
+    return result
+
+
+def reorder_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each customer orders again within 90 days: saves the model and its
+    accuracy on the test customers."""
+    scored, fitted = reorder.reorder_prediction(_lines(spark, data_dir))
+    fitted.save(spark, work_path(spark, "models", "reorder"))
+    reorder.reorder_accuracy(scored).write.mode("overwrite").parquet(work_path(spark, "models", "reorder_accuracy"))
+    return scored
+
+
 # Recommendation ------------------------------------------------------------
 
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,14 +29,15 @@ class DegenerateScoresError(ValueError):
     """Quartile edges of a measure coincide, or recency is missing."""
 
 
-def rfm_metrics(lines: DataFrame) -> DataFrame:
+def rfm_metrics(lines: DataFrame, anchor: F.Column | None = None) -> DataFrame:
     """Per customer: recency (whole days from last purchase to the anchor),
     frequency (distinct invoices) and monetary (summed revenue).
 
-    The anchor is the latest invoice time of all lines, customers or not,
-    plus one day.  Customers whose lines are all undated get null recency.
+    Unless given, the anchor is the latest invoice time of all lines, customers
+    or not, plus one day.  Customers whose lines are all undated get null recency.
     """
-    anchor = lines.select(F.max("invoice_ts") + F.expr("INTERVAL 1 DAY")).scalar()
+    if anchor is None:
+        anchor = lines.select(F.max("invoice_ts") + F.expr("INTERVAL 1 DAY")).scalar()
     per_customer = (
         lines.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
