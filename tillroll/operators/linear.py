@@ -36,8 +36,8 @@ def _exact(df: DataFrame, name: str) -> Column:
 @dataclass
 class LinearFit:
     """A fitted linear function, with the mean and deviation of each feature.
-    ``centre`` is its value at the means: unlike the intercept it isn't blurred by large
-    columns."""
+    ``centre`` is its value at the means as they are stored: unlike the intercept it isn't
+    blurred by large columns."""
 
     target: str
     features: list[str]
@@ -93,8 +93,10 @@ def fit(df: DataFrame, target: str, features: Sequence[str]) -> LinearFit:
     means = [Fraction(sums[f"s{i}"]) / n for i in range(size + 1)]
     spread = {(i, j): Fraction(sums[f"p{i}_{j}"]) / n - means[i] * means[j] for i, j in pairs}
     slopes = _solve([[spread[min(i, j), max(i, j)] for j in range(size + 1)] for i in range(size)])
+    near = [float(m) for m in means[:-1]]
+    centre = means[-1] + sum(b * (Fraction(at) - m) for b, at, m in zip(slopes, near, means))
     return LinearFit(
-        target, [*features], float(means[-1]), [*map(float, slopes)], [float(m) for m in means[:-1]],
+        target, [*features], float(centre), [*map(float, slopes)], near,
         [float(spread[i, i]) ** 0.5 for i in range(size)], n,
     )
 
