@@ -73,6 +73,30 @@ def test_kmeans_goes_on_until_no_customer_moves(spark):
     assert all(abs(r.m - centre[r.cluster]) < 1e-13 for r in means)
 
 
+def test_ties_go_to_the_cluster_that_is_lower_in_the_end(spark, monkeypatch):
+    """Customer 2 is as far from either centre, and the left cluster, first as fitted,
+    becomes the higher one because its customers spend more."""
+
+    class Fitted:
+        summary = type("Summary", (), {"trainingCost": 0.0})
+
+        def __init__(self, **_):
+            pass
+
+        def fit(self, _):
+            return self
+
+        def clusterCenters(self):
+            return [np.array([-1.0, 0.0, 0.0]), np.array([1.0, 0.0, 0.0])]
+
+    monkeypatch.setattr(models, "KMeans", Fitted)
+    df = spark.createDataFrame([(1, -2.0, 9), (2, 0.0, 9), (3, 1.0, 1), (4, 1.0, 1)], "customer_id int, recency_z double, monetary int")
+    std = df.select("customer_id", "recency_z", F.lit(0.0).alias("frequency_z"), F.lit(0.0).alias("monetary_z"))
+    assigned, centres, _ = models.cluster_customers(std, df, k=2, starts=1)
+    assert {r.customer_id: r.cluster for r in assigned.collect()} == {1: 1, 2: 0, 3: 0, 4: 0}
+    assert {r.cluster: round(r.recency_z, 9) for r in centres.collect()} == {0: round(2 / 3, 9), 1: -2.0}
+
+
 def test_regression_fits_exact_linear_target(spark, tmp_path):
     # Made-up lines whose revenue is exactly quantity * price.
     rows = [(int(q), float(p), int(c)) for q, p, c in zip(range(1, 200), np.linspace(1, 5, 199), range(199))]

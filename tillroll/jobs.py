@@ -260,11 +260,10 @@ def sheet_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrites the upload lines table and quarantine, then reads the lines back."""
-    lines_path = work_path(spark, "upload_ingest", "lines")
-    quarantine_path = work_path(spark, "upload_ingest", "quarantine")
-    uploads.write_upload_lines(tables.upload_files(spark, data_dir), lines_path, quarantine_path)
-    return spark.read.parquet(lines_path).select(*uploads.UPLOAD_LINE_COLUMNS)
+    """Brings the upload lines table and quarantine up to date, then reads the lines."""
+    table = work_path(spark, "uploads")
+    uploads.write_upload_lines(tables.upload_files(spark, data_dir), table)
+    return uploads.read_upload_lines(spark, table)
 
 
 def upload_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,6 @@ from tillroll.sources.tables import UPLOAD_FILES_SCHEMA
 from tillroll.streaming.tables import read_epochs, write_epoch
 
 VERSIONS_SCHEMA = "file_name string, file_id bigint, uploaded_at timestamp_ntz"
-LINES_SCHEMA = (
-    "file_name string, line_no bigint, file_id bigint, invoice string, stock_code string, "
-    "description string, quantity bigint, invoice_ts timestamp_ntz, price decimal(12,3), "
-    "customer_id bigint, country string, revenue decimal(33,3), invoice_month string"
-)
 
 
 def upload_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
@@ -55,7 +50,7 @@ def read_upload_lines(spark: SparkSession, table: str) -> DataFrame:
     current = versions.groupBy("file_name").agg(
         F.max_by("file_id", F.struct("uploaded_at", "file_id")).alias("file_id")
     )
-    lines = read_epochs(spark, f"{table}/lines", LINES_SCHEMA).drop("epoch")
+    lines = read_epochs(spark, f"{table}/lines", uploads.UPLOAD_LINES_SCHEMA).drop("epoch")
     # An upload delivered again in a later batch is written again with the
     # same content; one copy of each line of the current upload is kept.
     current_lines = lines.join(current, ["file_name", "file_id"], "left_semi")
