@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import materialize, work_path
+from tillroll.session import if_small, materialize, stored
 
 __all__ = ["WordCache", "ascii_lower", "crc_bucket", "doc_text", "if_small", "materialize", "stored", "tokenizer_file"]
 
@@ -47,16 +47,3 @@ def crc_bucket(df: DataFrame, key: str, buckets: int) -> Column:
     """Stable fold number of a row: crc32 of the key as text, modulo ``buckets``
     (a null key counts as empty text)."""
     return (F.crc32(F.coalesce(df[key].cast("string"), F.lit("")).cast("binary")) % buckets).cast("int")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a fresh shared folder and read from there:
-    like ``materialize``, but compressed and with only the columns that are used read."""
-    path = work_path(df.sparkSession, name, fresh=True) + "/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
-    """A stored table, marked for broadcasting if it has at most ``rows`` rows."""
-    return F.broadcast(df) if df.count() <= rows else df

@@ -109,8 +109,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_examples(spark: SparkSession, data_dir: str) -> toxicity.Examples:
     """Labelled examples outside the held-out fifth."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    chosen = stored(toxicity.drawn(labels.where(crc_bucket(labels, "doc_id", 5) != 0)), "toxicity")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return toxicity.fit(docs.join(labels.where(crc_bucket(labels, "doc_id", 5) != 0), "doc_id"))
+    return toxicity.fit(docs.join(if_small(chosen), "doc_id"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

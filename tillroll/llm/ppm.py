@@ -40,7 +40,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import doc_text, materialize
+from tillroll.llm.common import doc_text, materialize, stored
 from tillroll.llm.minhash import grouped_rows
 from tillroll.llm.shingles import earlier_equals, mixed, text_slices
 
@@ -199,7 +199,7 @@ def _levels(codes: np.ndarray, n: np.ndarray, levels: range) -> list[tuple[np.nd
 def context_chances(docs: DataFrame) -> DataFrame:
     """``(code, n, log)``: for every distinct byte with its context in ``docs``
     (``text`` and ``training``) its count in training and log10 probability."""
-    counts = materialize(_context_counts(docs))
+    counts = stored(_context_counts(docs), "contexts")
     short = F.col("code").bitwiseAND((1 << 8 * NEAR) - 1)
     table = counts.where("n > 0").groupBy(short.alias("code")).agg(F.sum("n").alias("n")).toArrow()
     codes, n = (table.column(c).to_numpy() for c in ("code", "n"))
@@ -269,7 +269,7 @@ def score_documents(
     common = words.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
     held = dict(zip(common.column("word").to_pylist(), common.column("n").to_pylist())) | ({b"": ends} if ends else {})
     flag = F.coalesce(in_training, F.lit(False)).alias("training")
-    chances = materialize(context_chances(docs.select(doc_text(text_col).alias("text"), flag)))
+    chances = stored(context_chances(docs.select(doc_text(text_col).alias("text"), flag)), "contexts")
     model = spark.sparkContext.broadcast((*_commonest(chances, frequent_contexts), held))
 
     @F.arrow_udf(

@@ -54,7 +54,7 @@ def byte_sums(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray
     return lambda starts, ends: (total[ends] - total[starts]) * inverse[starts]
 
 
-def text_slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[list[bytes]]:
+def text_slices(texts: pa.Array, size: int = 1 << 18) -> Iterator[list[bytes]]:
     """UTF-8 texts in order, null as empty, in lists of about ``size`` bytes."""
     some, total = [], 0
     for text in texts.cast(pa.binary()):

@@ -23,6 +23,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,12 @@ from tillroll.llm.bpe import slices
 
 DIRECTORY_STEP = 512
 BLOCK_IDS = 1 << 20
-KNOWN_CHUNKS = 400_000
-SPACE_RUN = re.compile(r"\s\s|^\s|\s$")
+KNOWN_PIECES = 400_000
+#: The byte-level pattern never joins bytes across these pieces: white space but for
+#: the last of a run, a word with the space before it, or single white space.
+PIECES = re.compile(r"\s+(?!\S)| ?\S+|\s")
+#: White space to Python but not to the library.
+SEPARATORS = re.compile("[\x1c-\x1f]")
 
 STORE_SCHEMA = (
     "part int, block int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, "
@@ -86,46 +91,45 @@ def token_at(levels: list[bytes], more: list[bytes], directories: list[bytes], p
 
 
 class _Encoder:
-    """The tokenizers library behind a memory of chunks already encoded.
+    """The tokenizers library behind a memory of pieces already encoded.
 
-    The byte-level pattern parts words before each space.  A text is therefore
-    cut at single spaces that stand between visible characters, and equal
-    chunks are encoded once.
+    New pieces are handed over joined by line feeds.  These stay tokens of their own,
+    so the ids can be parted there, and the library is called once for many pieces.
     """
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.line_feed = self._library_ids(["\n"])[0][0]
 
-    def _library_ids(self, texts: list[str]) -> list[bytes]:
+    def _library_ids(self, texts: list[str]) -> list[np.ndarray]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in found]
-
-    def _chunks(self, text: str) -> list[str]:
-        if "\0" in text or any(s in text for s in self.special):
-            return [text]
-        chunks = text.replace(" ", "\0 ").split("\0")
-        if not SPACE_RUN.search(text):
-            return chunks
-        out = [chunks[0]]
-        for chunk in chunks[1:]:
-            # White space at a cut belongs to one run, which must stay whole.
-            if len(chunk) < 2 or chunk[1].isspace() or not out[-1] or out[-1][-1].isspace():
-                out[-1] += chunk
-            else:
-                out.append(chunk)
-        return out
+        return [np.array(e.ids, np.uint32) for e in found]
+
+    def _pieces(self, text: str) -> list[str]:
+        whole = SEPARATORS.search(text) or any(s in text for s in self.special)
+        return [text] if whole else PIECES.findall(text)
+
+    def _learn(self, pieces: list[str]) -> None:
+        alone = [p for p in pieces if p.isspace() or SEPARATORS.search(p) or any(s in p for s in self.special)]
+        self.known.update(zip(alone, [ids.tobytes() for ids in self._library_ids(alone)]))
+        joined = [p for p in pieces if p not in self.known]
+        lists = [joined[i : i + 1000] for i in range(0, len(joined), 1000)]
+        for some, ids in zip(lists, self._library_ids(["\n".join([*some, ""]) for some in lists])):
+            ends = np.flatnonzero(ids == self.line_feed).tolist()
+            data = ids.tobytes()
+            self.known.update((p, data[4 * a + 4 : 4 * b]) for p, a, b in zip(some, [-1, *ends[:-1]], ends, strict=True))
 
     def text_ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as the bytes of 32-bit integers."""
-        rows = [self._chunks(t) if t else [] for t in texts]
-        new = {c for row in rows for c in row if c not in self.known}
-        if len(self.known) + len(new) > KNOWN_CHUNKS:
-            self.known.clear()
-            new = {c for row in rows for c in row}
-        new = list(new)
-        self.known.update(zip(new, self._library_ids(new)))
+        rows = [self._pieces(t) for t in texts]
+        pieces = set(chain.from_iterable(rows))
+        new = pieces.difference(self.known)
+        if len(self.known) + len(new) > KNOWN_PIECES:
+            # What these texts need stays; the rest makes room.
+            self.known = {p: self.known[p] for p in pieces.difference(new)}
+        self._learn([*new])
         return [b"".join(map(self.known.__getitem__, row)) for row in rows]
 
 
@@ -180,29 +184,57 @@ def write(
     )
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], np.ndarray, np.ndarray]]:
+    """Per block: ``doc_id``, ``start`` and ``n_tokens`` of its documents, all ids, and
+    where each document's begin (and the last one's end)."""
+    for batch in batches:
+        for doc_ids, lengths, start, levels, more in zip(*[batch.column(i) for i in range(5)]):
+            lengths = np.array(lengths.as_py(), np.int64)
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            columns = [pa.array(doc_ids.as_py(), pa.int64()), pa.array(ends[:-1] + start.as_py()), pa.array(lengths)]
+            yield columns, unpack(levels.as_py(), more.as_py()), ends
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored document: ``doc_id``, ``start`` (ids of all documents
     before it), ``n_tokens`` and ``ids`` (array<bigint>)."""
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_ids, lengths, start, levels, more in zip(*[batch.column(i) for i in range(5)]):
-                lengths = np.array(lengths.as_py(), np.int64)
-                ids = unpack(levels.as_py(), more.as_py()).astype(np.int64)
-                ends = np.concatenate([[0], np.cumsum(lengths)])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(doc_ids.as_py(), pa.int64()),
-                        pa.array(ends[:-1] + start.as_py()),
-                        pa.array(lengths),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
-                    ],
-                    names=["doc_id", "start", "n_tokens", "ids"],
-                )
+        for columns, ids, ends in _unpacked(batches):
+            rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([*columns, rows], names=["doc_id", "start", "n_tokens", "ids"])
 
     return _placed(spark, folder).mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, ids array<bigint>")
 
 
+def tokens_at(spark: SparkSession, folder: str, places: DataFrame) -> DataFrame:
+    """The single ids at ``places`` (``doc_id`` and ``position`` in that document, from
+    0) with their ``token``, read without decoding any block.  Places outside a
+    document, and unknown documents, give no rows."""
+
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held, block = None, None
+            found = []
+            for key, place, *columns in zip(*[batch.column(i) for i in range(5)]):
+                if key != held:
+                    held, block = key, [c.as_py() for c in columns]
+                found.append(token_at(*block, place.as_py()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("position"), pa.array(found, pa.int64())], names=["doc_id", "position", "token"])
+
+    blocks = spark.read.schema(STORE_SCHEMA).parquet(folder)
+    documents = blocks.select("part", "block", "lengths", F.posexplode("doc_ids").alias("i", "doc_id"))
+    before = F.aggregate(F.slice("lengths", 1, F.col("i")), F.lit(0).cast("bigint"), lambda a, n: a + n)
+    starts = documents.select("part", "block", "doc_id", before.alias("first"), F.get("lengths", F.col("i")).alias("n"))
+    asked = places.select("doc_id", F.col("position").cast("bigint").alias("position")).join(starts, "doc_id")
+    asked = asked.where("position >= 0 and position < n").withColumn("place", F.col("first") + F.col("position"))
+    return (
+        asked.join(blocks.select("part", "block", "levels", "more", "directories"), ["part", "block"])
+        .select((F.col("part").cast("bigint") * (1 << 32) + F.col("block")).alias("key"), "place", "levels", "more", "directories", "doc_id", "position")
+        .mapInArrow(picked, "doc_id bigint, position bigint, token bigint")
+    )
+
+
 def _placed(spark: SparkSession, folder: str) -> DataFrame:
     """Blocks with the number of ids before them.  Only counts, a row per block,
     are put in order."""
@@ -219,13 +251,14 @@ def _placed(spark: SparkSession, folder: str) -> DataFrame:
     return stored.join(starts, ["part", "block"]).select("doc_ids", "lengths", "start", "levels", "more")
 
 
-def document_checksums(spark: SparkSession, folder: str, end_id: int = 0) -> DataFrame:
+def document_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored document: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``
     of its ids as little-endian 32-bit integers, read back from the files."""
 
-    @F.arrow_udf("long")
-    def crc(ids: pa.Array) -> pa.Array:
-        data, ends = ids.flatten().to_numpy().astype("<u4"), ids.offsets.to_numpy() - ids.offsets[0].as_py()
-        return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns, ids, ends in _unpacked(batches):
+            data = ids.astype("<u4")
+            crc = pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+            yield pa.RecordBatch.from_arrays([*columns, crc], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return read_documents(spark, folder).withColumn("ids_crc32", crc("ids")).drop("ids")
+    return _placed(spark, folder).mapInArrow(summed, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

@@ -98,6 +98,14 @@ class Examples:
         return float((votes @ self.label[ids] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)), ids.tolist()
 
 
+def drawn(labels: DataFrame, max_examples: int = 20_000, id_col: str = "doc_id", label_col: str = "toxic") -> DataFrame:
+    """About ``max_examples`` rows of ``labels`` (ids with labels 0 and 1), chosen by a
+    hash of the id before any text is read, so that a rerun has the same examples."""
+    known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, label_col)
+    share = min(1.0, max_examples / max(known.count(), 1))
+    return known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < F.lit(round(share * 1_000_000)))
+
+
 def fit(labelled: DataFrame, max_examples: int = 20_000, vocabulary: int = 3_000, text_col: str = "text", label_col: str = "toxic") -> Examples:
     """Examples from ``labelled``, a table of texts with labels 0 and 1."""
 
@@ -156,7 +164,7 @@ def score(docs: DataFrame, examples: Examples, text_col: str = "text", score_col
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = sent.value
         # Which term numbers a word brings: its own and that of its first letters.
-        of_word = WordCache(lambda w: [t for t in (w, "~" + w[:4] if len(w) > 4 else "") if t in known.weight])
+        of_word = WordCache(lambda w: tuple(t for t in (w, "~" + w[:4] if len(w) > 4 else "") if t in known.weight), limit=100_000)
         for texts in batches:
             out = []
             for text in texts:
