@@ -308,5 +308,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def as_text(kept: pa.Array) -> pa.Array:
         return pa.array([k.as_buffer().to_pybytes().decode("utf-8", "ignore") for k in kept], pa.string())
 
-    cut = F.when(F.col("n_removed") > 0, as_text("kept")).otherwise(F.col(text_col))
-    return remove_repeats(docs, id_col, text_col).withColumn(text_col, cut).select(*docs.columns)
+    # The other columns travel in a struct, so that none can clash.
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("own")
+    found = remove_repeats(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), others), "id")
+    cut = F.when(F.col("n_removed") > 0, as_text("kept")).otherwise(F.col("text")).alias(text_col)
+    return found.select(*[cut if c == text_col else F.col(f"own.`{c}`") for c in docs.columns])

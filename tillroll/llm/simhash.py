@@ -109,8 +109,8 @@ def _bucket(value: Column, bounds: list[int]) -> Column:
 
 
 def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``text``, ``next_id`` and ``next_text``: each document with the
-    following one by id; after the last comes the first.
+    """``row`` (a number of its own), ``id``, ``text``, ``next_id`` and ``next_text``:
+    each document with the following one by id; after the last comes the first.
 
     Texts are dealt out once, by ranges of ids.  The first document of a range is
     sent to the range before it as well.
@@ -133,8 +133,9 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     return (
         dealt.withColumn("next_id", F.lead("id").over(order))
         .withColumn("next_text", F.lead("text").over(order))
+        .withColumn("row", F.shiftleft(F.col("range").cast("long"), 40) + F.row_number().over(order))
         .where("guest = 0")
-        .select("id", "text", "next_id", "next_text")
+        .select("row", "id", "text", "next_id", "next_text")
     )
 
 
@@ -145,7 +146,7 @@ def fingerprint_report(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     of the next document.  Per document: ``n_chars``, ``edited_sha256``, both
     fingerprints, ``near_edited`` and ``near_next`` (likeness to the edited text
     and to the next document), and for every 50th id ``n_near``, the number of
-    other documents within 3 bits.
+    other documents within 3 bits.  Repeated rows count as documents of their own.
     """
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
@@ -153,15 +154,13 @@ def fingerprint_report(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     pairs = with_next(docs, id_col, text_col).withColumn("edited", edited)
     hashes = [F.xxhash64("text").alias("own"), F.xxhash64("next_text").alias("next")]
     both = pairs.select(
-        "id", "next_id", *hashes, size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        "row", "id", "next_id", *hashes, size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         F.posexplode(F.array("text", "edited")).alias("version", "version_text"),
     )
-    keys = ["id", "next_id", "own", "next", "n_chars", "edited_sha256", "version"]
+    keys = ["row", "id", "next_id", "own", "next", "n_chars", "edited_sha256", "version"]
     prints = materialize(fingerprints(both, keys, "version_text"))
     first, second = (prints.where(F.col("version") == v).drop("version") for v in (0, 1))
-    rows = first.join(
-        second.select("id", "next_id", "own", "next", F.col("f0").alias("e0"), F.col("f1").alias("e1")).distinct(), ["id", "next_id", "own", "next"]
-    )
+    rows = first.join(second.select("row", F.col("f0").alias("e0"), F.col("f1").alias("e1")), "row")
     following = first.select(F.col("id").alias("next_id"), F.col("own").alias("next"), F.col("f0").alias("n0"), F.col("f1").alias("n1")).distinct()
     asked = first.where("id % 50 = 0")
     near = count_within(first, asked).select("f0", "f1", "n_near")
