@@ -4,6 +4,11 @@ Toxic documents go; of each group of near-duplicates one stays; passages that
 occur earlier in the corpus and passages of benchmarks are cut out; what is left
 is encoded.  Every stage is written as Parquet and read again by the next one, so
 a lost machine or a restart never repeats the stages before.
+
+Null and empty texts are kept as they are, up to their encoding as no ids.  Rows that
+repeat an id are one document to the stages that look for copies: all of them go or
+stay.  Rows without an id can't be named as copies and stay.  An empty table gives an
+empty one, and columns of any other name pass through untouched.
 """
 
 from __future__ import annotations
@@ -18,7 +23,9 @@ from tillroll.sources.tables import read_table
 
 
 def _sized(docs: DataFrame) -> DataFrame:
-    """``docs`` with the length of the text brought up to date."""
+    """``docs`` with the length of the text, if they have it, brought up to date."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
