@@ -65,7 +65,9 @@ def test_encoding_equals_the_library_and_decodes(docs, empty):
         ids = library.encode(text, add_special_tokens=False).ids
         assert got[i].ids == ids
         assert got[i].decoded == library.decode(ids, skip_special_tokens=False)
-    assert bpe.decode(bpe.encode(empty, path), path).count() == 0
+    both = _by_id(bpe.round_trip(docs, path))
+    assert {i: (r.ids, r.decoded, r.kept) for i, r in both.items()} == {i: (r.ids, r.decoded, r.kept) for i, r in got.items()}
+    assert bpe.decode(bpe.encode(empty, path), path).count() == bpe.round_trip(empty, path).count() == 0
 
 
 def _sets(texts: dict[int, str], words: int) -> dict[int, set]:

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LONG_WORD = 200
-KNOWN_CHUNKS = 500_000
+KNOWN_CHUNKS = 250_000
 NO_MERGE = 1 << 60
 
 # Unicode white space, spelt out because Python's own \s also takes U+001C to U+001F.
@@ -202,6 +202,24 @@ def vocabulary(path: str) -> WordVocabulary:
     return WordVocabulary(path)
 
 
+def _ids_of(texts: pa.Array, vocab: WordVocabulary) -> pa.Array:
+    rows = [row for some in slices(texts) for row in vocab.text_ids(some)]
+    ends = np.cumsum([0, *map(len, rows)]) // 4
+    values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
+
+def _text_of(ids: pa.Array, vocab: WordVocabulary) -> pa.Array:
+    ids = ids.fill_null([]) if ids.null_count else ids
+    flat = ids.flatten()
+    if flat.null_count or len(flat) and (pc.min(flat).as_py() < 0 or pc.max(flat).as_py() >= len(vocab.tokens)):
+        kept = [[i for i in row if i is not None and 0 <= i < len(vocab.tokens)] for row in ids.to_pylist()]
+        ids = pa.array(kept, pa.list_(pa.int32()))
+        flat = ids.flatten()
+    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))])
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(vocab.tokens).take(flat)), " ")
+
+
 def encode(docs: DataFrame, vocabulary_file: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Adds ``ids_col``, the token ids of each whole text, as array<int>."""
 
@@ -209,10 +227,7 @@ def encode(docs: DataFrame, vocabulary_file: str, text_col: str = "text", ids_co
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocab = vocabulary(vocabulary_file)
         for texts in batches:
-            rows = [row for some in slices(texts) for row in vocab.text_ids(some)]
-            ends = np.cumsum([0, *map(len, rows)]) // 4
-            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+            yield _ids_of(texts, vocab)
 
     return docs.withColumn(ids_col, ids.asNondeterministic()(F.col(text_col).cast("string")))
 
@@ -224,15 +239,26 @@ def decode(docs: DataFrame, vocabulary_file: str, ids_col: str = "ids", text_col
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(vocabulary(vocabulary_file).tokens)
+        vocab = vocabulary(vocabulary_file)
         for ids in batches:
-            ids = ids.fill_null([]) if ids.null_count else ids
-            flat = ids.flatten()
-            if flat.null_count or len(flat) and (pc.min(flat).as_py() < 0 or pc.max(flat).as_py() >= len(tokens)):
-                kept = [[i for i in row if i is not None and 0 <= i < len(tokens)] for row in ids.to_pylist()]
-                ids = pa.array(kept, pa.list_(pa.int32()))
-                flat = ids.flatten()
-            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))])
-            yield pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(flat)), " ")
+            yield _text_of(ids, vocab)
 
     return docs.withColumn(text_col, text(F.col(ids_col)))
+
+
+def round_trip(docs: DataFrame, vocabulary_file: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded`` in place of the text.  Both are made in one
+    worker, which takes half the memory of ``encode`` and ``decode`` in a row."""
+
+    @F.arrow_udf("struct<ids:array<int>, decoded:string>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocab = vocabulary(vocabulary_file)
+        for texts in batches:
+            # Few rows at a time: long texts have many tokens.
+            parts = [_ids_of(texts.slice(i, 500), vocab) for i in range(0, len(texts), 500)]
+            pairs = [pa.StructArray.from_arrays([ids, _text_of(ids, vocab)], names=["ids", "decoded"]) for ids in parts]
+            yield pa.concat_arrays(pairs) if pairs else pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
+
+    others = [f"`{c}`" for c in docs.columns if c not in (text_col, "ids", "decoded")]
+    both = docs.withColumn("ids", coded.asNondeterministic()(F.col(text_col).cast("string")))
+    return both.select(*others, "ids.ids", "ids.decoded")

@@ -36,7 +36,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     vocabulary = tokenizer_file("word_bpe_49k.json")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = bpe.decode(bpe.encode(docs, vocabulary).drop("text"), vocabulary)
+    coded = bpe.round_trip(docs, vocabulary)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -97,7 +97,7 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = list(first.values())
         while rows:
             some, size = [], 0
-            while rows and size < 1 << 21:
+            while rows and size < 1 << 18:
                 some.append(rows.pop())
                 size += len(some[-1][2])
             ends = np.cumsum([len(r[2]) for r in some])
