@@ -52,8 +52,7 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    vocabulary = tokenizer_file("word_bpe_49k.json")
-    coded = bpe.decode(bpe.encode(docs, vocabulary).drop("text"), vocabulary)
+    coded = bpe.round_trip(docs, tokenizer_file("word_bpe_49k.json"))
     return coded.withColumn("n_tokens", F.size("ids"))
 
 
