@@ -16,6 +16,7 @@ from tillroll.operators import customers, sales, series
 from tillroll.session import work_path
 from tillroll.sources import tables, uploads
 from tillroll.streaming import lines as stream_lines
+from tillroll.streaming import tables as stream_tables
 from tillroll.streaming import uploads as stream_uploads
 
 
@@ -99,3 +100,25 @@ def test_a_table_of_several_parts_is_consumed_whole(spark, small_dir):
     folder = work_path(spark, "parts", fresh=True)
     tables.invoice_lines(spark, small_dir).limit(500).repartition(3).write.parquet(f"{folder}/invoice_lines.parquet")
     assert jobs.streaming_kpis(spark, folder).collect() == jobs.kpis(spark, folder).collect()
+
+
+def test_compacted_tables_read_the_same(spark, tmp_path, monkeypatch):
+    """Made-up batches: later rows of a key replace earlier ones, null keys too."""
+    monkeypatch.setattr(stream_tables, "COMPACT_EVERY", 3)
+    schema, path, current = "k int, v int", str(tmp_path / "table"), {}
+    for epoch in range(8):
+        rows = [(k, 100 * epoch + k) for k in range(epoch % 3, epoch + 2)] + [(None, epoch)]
+        current.update(rows)
+        stream_tables.write_epoch(spark.createDataFrame(rows, schema), path, epoch, keys=["k"])
+        read = stream_tables.read_epochs(spark, path, schema)
+        assert {r.k: r.v for r in stream_tables.latest(read, ["k"]).collect()} == current
+        # One snapshot and at most two epochs after it, however many came before.
+        assert read.select("epoch").distinct().count() <= 3
+    # A batch that runs again after a stop replaces its epoch and its snapshot.
+    before = {r.k: r.v for r in stream_tables.latest(stream_tables.read_epochs(spark, path, schema, up_to=5), ["k"]).collect()}
+    again = spark.createDataFrame([(k, 500 + k) for k in range(2, 7)] + [(None, 5)], schema)
+    stream_tables.write_epoch(again, path, 5, keys=["k"])
+    assert {r.k: r.v for r in stream_tables.latest(stream_tables.read_epochs(spark, path, schema, up_to=5), ["k"]).collect()} == before
+    # A snapshot that was never finished doesn't count.
+    (tmp_path / "table" / "snapshot=7").mkdir()
+    assert {r.k: r.v for r in stream_tables.latest(stream_tables.read_epochs(spark, path, schema), ["k"]).collect()} == current

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import line_revenue, month_text, whole_days_between
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA
-from tillroll.streaming.tables import latest, read_epochs, write_epoch
+from tillroll.streaming.tables import latest, read_epochs, read_newest, write_epoch
 
 LEDGER_SCHEMA = "invoice string, customer_id bigint, revenue decimal(38,3), lines bigint, last_ts timestamp_ntz"
 CUSTOMER_SCHEMA = "customer_id bigint, last_ts timestamp_ntz, frequency bigint, monetary decimal(38,3)"
@@ -60,9 +60,7 @@ def run_monthly_revenue(stream: DataFrame, table: str, checkpoint: str, once: bo
 
 def read_monthly_revenue(spark: SparkSession, table: str) -> DataFrame:
     """The month table of the newest epoch."""
-    rows = read_epochs(spark, table, "ds string, y decimal(38,3)")
-    newest = rows.select(F.max("epoch")).scalar()
-    return rows.where(F.col("epoch") == newest).select("ds", "y").orderBy(F.asc_nulls_last("ds"))
+    return read_newest(spark, table, "ds string, y decimal(38,3)").orderBy(F.asc_nulls_last("ds"))
 
 
 # Invoice ledger: KPIs and RFM -----------------------------------------------
@@ -80,10 +78,10 @@ def run_invoice_ledger(
     spark = stream.sparkSession
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, ledger, epoch_id)
+        written = write_epoch(batch, ledger, epoch_id, keys=["invoice", "customer_id"])
         if customers is None:
             return
-        touched = batch.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+        touched = written.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
         current = latest(read_epochs(spark, ledger, LEDGER_SCHEMA, up_to=epoch_id), ["invoice", "customer_id"])
         rows = (
             current.join(touched, "customer_id", "left_semi")
@@ -94,7 +92,7 @@ def run_invoice_ledger(
                 F.sum("revenue").cast("decimal(38,3)").alias("monetary"),
             )
         )
-        write_epoch(rows, customers, epoch_id)
+        write_epoch(rows, customers, epoch_id, keys=["customer_id"])
 
     _run(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint, once)
 
