@@ -98,7 +98,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     columns that they use.
     """
     path = work_path(df.sparkSession, name, fresh=True) + "/rows"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
