@@ -210,12 +210,12 @@ def context_chances(docs: DataFrame) -> DataFrame:
             codes, place = np.unique(rows.column("code").to_numpy().view(np.uint64), return_inverse=True)
             n = np.bincount(place, weights=rows.column("n").to_numpy())
             trie = Trie(_levels(codes[n > 0], n[n > 0], range(NEAR, ORDER + 1)), below.value)
-            columns = [codes.view(np.int64), n.astype(np.int64), trie.log10(codes)]
+            columns = [codes.view(np.int64), n.astype(np.int64), trie.log10(codes).astype(np.float32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["code", "n", "log"])
 
     near = F.shiftrightunsigned("code", 8).bitwiseAND((1 << 8 * NEAR) - 1)
     dealt = counts.select(near.alias("near"), "code", "n").repartition("near").sortWithinPartitions("near")
-    return dealt.mapInArrow(price, "code bigint, n bigint, log double")
+    return dealt.mapInArrow(price, "code bigint, n bigint, log float")
 
 
 def adapted(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -245,7 +245,7 @@ def _commonest(chances: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     table = chances.where(step >= least).select("code", "log").toArrow()
     codes = table.column("code").to_numpy().view(np.uint64)
     order = np.argsort(codes)
-    return codes[order], table.column("log").to_numpy()[order]
+    return codes[order], table.column("log").to_numpy()[order].astype(float)
 
 
 def score_documents(
@@ -330,7 +330,7 @@ def score_documents(
             )
 
     rows = docs.select(F.col(id_col), scored.asNondeterministic()(F.col(text_col).cast("string")).alias("s"))
-    rows = materialize(rows.select(id_col, "s.*").withColumn("row", F.monotonically_increasing_id()))
+    rows = stored(rows.select(id_col, "s.*").withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = rows.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
     rare = rare.groupBy("row").agg(
         F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.1))).alias("rare_base")
