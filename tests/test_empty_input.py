@@ -7,7 +7,22 @@ from decimal import Decimal
 
 import pytest
 
-from tillroll.operators import cohorts, cube, customers, evaluation, ledger, prepare, recommend, report, sales, series
+from tillroll.operators import (
+    baskets,
+    bridge,
+    cohorts,
+    cube,
+    customers,
+    evaluation,
+    ledger,
+    migration,
+    planning,
+    prepare,
+    recommend,
+    report,
+    sales,
+    series,
+)
 from tillroll.sources.tables import INVOICE_LINES_SCHEMA
 
 
@@ -46,6 +61,10 @@ OPERATORS = [
     lambda df: recommend.approx_similar_customers(recommend.interaction_matrix(df)),
     lambda df: recommend.product_recommendations(df, recommend.similar_customers(recommend.interaction_matrix(df))),
     cube.revenue_cube,
+    bridge.revenue_bridge,
+    baskets.basket_rules,
+    planning.planning_forecast,
+    lambda df: migration.segment_migration(migration.segments_by_month(df)),
     lambda df: ledger.sales_ledger({"loaded": df, "again": df}),
 ]
 

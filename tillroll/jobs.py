@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import (
+    baskets,
+    bridge,
     cohorts,
     cube,
     customers,
@@ -20,7 +22,9 @@ from tillroll.operators import (
     ledger,
     linear,
     margins,
+    migration,
     models,
+    planning,
     prepare,
     recommend,
     reorder,
@@ -28,7 +32,7 @@ from tillroll.operators import (
     sales,
     series,
 )
-from tillroll.plans import customer_models, dashboard, forecasting
+from tillroll.plans import customer_models, dashboard, forecasting, yearly_report
 from tillroll.plans.common import write_tables
 from tillroll.session import materialize, stored, work_path
 from tillroll.sources import export, sheets, tables, uploads
@@ -114,6 +118,23 @@ def customer_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes why revenue changed between two years per country and product, per country,
+    per product and overall, and returns the first of these tables."""
+    out_dir = work_path(spark, "bridge")
+    table = f"{out_dir}/revenue_bridge"
+    bridge.revenue_bridge(_lines(spark, data_dir)).write.mode("overwrite").parquet(table)
+    written = spark.read.parquet(table)
+    totals = {"country_bridge": ["country"], "product_bridge": ["stock_code"], "overall_bridge": []}
+    write_tables(spark, {name: bridge.bridge_totals(written, keys) for name, keys in totals.items()}, out_dir)
+    return written
+
+
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products are bought together, for cross-selling and bundles."""
+    return baskets.basket_rules(_lines(spark, data_dir))
+
+
 # Series ------------------------------------------------------------------
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +228,14 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every customer's scores and segment at each month's end, and returns how
+    many customers moved between segments each month and what they spent."""
+    table = work_path(spark, "segments_by_month") + "/table"
+    migration.segments_by_month(_lines(spark, data_dir)).write.mode("overwrite").parquet(table)
+    return migration.segment_migration(spark.read.parquet(table))
+
+
 def approx_rfm_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.approx_rfm_edges(_rfm(spark, data_dir))
 
@@ -307,6 +336,11 @@ def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.summary_report(lines, rfm, segments)
 
 
+def yearly_sheets_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report on the two yearly sheets, with its tables written beside it."""
+    return yearly_report.yearly_sheets_report(tables.sheet_rows(spark, data_dir), work_path(spark, "yearly_sheets"))
+
+
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes monthly sales, product metrics and RFM scores as CSV folders."""
     lines = _lines(spark, data_dir)
@@ -433,6 +467,14 @@ def trend_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.trend_seasonal_forecast(overall.unionByName(countries), ["series"])
 
 
+def planning_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes six-month forecasts for the total, every country and every product, which
+    add up, and reads them back."""
+    table = work_path(spark, "planning_forecast") + "/table"
+    planning.planning_forecast(_lines(spark, data_dir)).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 # Streaming -------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]:

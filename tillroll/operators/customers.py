@@ -55,7 +55,8 @@ def rfm_metrics(lines: DataFrame, anchor: F.Column | None = None) -> DataFrame:
     )
 
 
-def _bin(col: str, edges: list[float]) -> F.Column:
+def quartile_bin(col: str, edges: list[float] | F.Column) -> F.Column:
+    """1 to 4: one more than the number of inner edges below the value."""
     x = F.col(col).cast("double")
     return (
         F.lit(1)
@@ -65,7 +66,16 @@ def _bin(col: str, edges: list[float]) -> F.Column:
     )
 
 
-def _degenerate(edges: list[float] | None) -> bool:
+def rank_score(rank: F.Column, n: int | F.Column) -> F.Column:
+    """1 to 4: the quarter of ``n`` ranks that a rank from 1 lies in."""
+    score = F.lit(1)
+    for k in (1, 2, 3):
+        score = score + F.when(4 * (rank - 1) > k * (F.lit(n) - 1), 1).otherwise(0)
+    return score
+
+
+def degenerate(edges: list[float] | None) -> bool:
+    """Whether quartile edges coincide or are missing."""
     return edges is None or len(set(edges)) < len(edges)
 
 
@@ -100,21 +110,16 @@ def rfm_scores(rfm: DataFrame, on_degenerate: str = "one") -> DataFrame:
         "monetary": exact_quantiles(source, "monetary", tie_key="customer_id"),
     }
     for measure in ("recency", "monetary"):
-        if strict and _degenerate(edges[measure]):
+        if strict and degenerate(edges[measure]):
             raise DegenerateScoresError(f"quartile edges of {measure} coincide")
     ranked, n = global_rank(
         source.select(*RFM_COLUMNS, "_rec"), [("frequency", True), ("customer_id", True)], "_f_rank"
     )
     if strict and n <= 1:
         raise DegenerateScoresError("quartile edges of recency coincide: only one customer")
-    r = F.lit(1) if _degenerate(edges["recency"]) else F.lit(5) - _bin("_rec", edges["recency"])
-    m = F.lit(1) if _degenerate(edges["monetary"]) else _bin("monetary", edges["monetary"])
-    rr = F.col("_f_rank") - 1
-    f = F.lit(1)
-    for k in (1, 2, 3):
-        f = f + F.when(F.lit(4) * rr > F.lit(k * (n - 1)), 1).otherwise(0)
-    if n <= 1:
-        f = F.lit(1)
+    r = F.lit(1) if degenerate(edges["recency"]) else F.lit(5) - quartile_bin("_rec", edges["recency"])
+    m = F.lit(1) if degenerate(edges["monetary"]) else quartile_bin("monetary", edges["monetary"])
+    f = rank_score(F.col("_f_rank"), n)
     scored = ranked.select(
         *RFM_COLUMNS,
         r.cast("int").alias("r_score"),

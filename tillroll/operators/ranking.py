@@ -96,7 +96,8 @@ def global_rank(
     return out, total
 
 
-def _interpolate(values_at, n: int, probs: Sequence[float]) -> list[float]:
+def interpolated(values_at, n: int, probs: Sequence[float]) -> list[float]:
+    """Quantiles of ``n`` values; ``values_at(i)`` is the i-th smallest, from 0."""
     out = []
     for p in probs:
         pos = p * (n - 1)
@@ -142,8 +143,8 @@ def exact_quantiles(
                     lo = mid + 1
             return hist[lo][col]
 
-        return _interpolate(value_at, n, probs)
+        return interpolated(value_at, n, probs)
     ranked, total = global_rank(values.select(col, tie_key), [(col, True), (tie_key, True)], "_r")
     wanted = sorted({int(math.floor(p * (total - 1))) + 1 for p in probs} | {int(math.ceil(p * (total - 1))) + 1 for p in probs})
     picked = {r["_r"]: r[col] for r in ranked.where(F.col("_r").isin(wanted)).select("_r", col).collect()}
-    return _interpolate(lambda i: picked[i + 1], total, probs)
+    return interpolated(lambda i: picked[i + 1], total, probs)
