@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import line_revenue, month_start
 from tillroll.operators.forecast import DEFAULT_STEPS, arima_forecast
+from tillroll.operators.ranking import range_count
 from tillroll.session import stored
 
 MONEY = "decimal(38,3)"
@@ -51,7 +52,10 @@ def planning_forecast(lines: DataFrame, steps: int = DEFAULT_STEPS) -> DataFrame
     usual = dense.groupBy(*SERIES).agg(
         F.avg(F.abs(F.col("y").cast("double"))).alias("size"), F.max_by(F.col("y").cast("double"), "ds").alias("latest")
     )
-    fitted, u = arima_forecast(dense, SERIES, steps).alias("f"), usual.alias("u")
+    # Series are small but dear to fit: a stated number of parts keeps them from being
+    # merged into a few tasks by size.
+    dealt = dense.repartition(range_count(dense.sparkSession), *SERIES)
+    fitted, u = arima_forecast(dealt, SERIES, steps).alias("f"), usual.alias("u")
     same = (F.col("f.level") == F.col("u.level")) & F.col("f.series").eqNullSafe(F.col("u.series"))
     based = stored(
         fitted.join(u, same).select("f.level", "f.series", "ds", F.coalesce("yhat", "latest").alias("base"), "size"), "planning_bases"
