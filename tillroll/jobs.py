@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tillroll.operators import (
     baskets,
     bridge,
+    categories,
     cohorts,
     cube,
+    customer_value,
     customers,
     evaluation,
     forecast,
@@ -135,6 +137,19 @@ def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.basket_rules(_lines(spark, data_dir))
 
 
+def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorts products into categories by their descriptions.  Also writes the centres, for
+    sorting in new products, and revenue per month, category and country."""
+    lines = _lines(spark, data_dir)
+    found, centres = categories.product_categories(lines)
+    out_dir = work_path(spark, "categories")
+    table = f"{out_dir}/product_categories"
+    found.write.mode("overwrite").parquet(table)
+    written = spark.read.parquet(table)
+    write_tables(spark, {"centres": centres, "category_revenue": categories.category_revenue(lines, written)}, out_dir)
+    return written
+
+
 # Series ------------------------------------------------------------------
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,6 +433,13 @@ def reorder_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer will buy in the next six months: saves the fitted parameters."""
+    forecasts, fitted = customer_value.customer_value_forecast(_lines(spark, data_dir))
+    fitted.save(spark, work_path(spark, "models", "customer_value"))
+    return forecasts
+
+
 # Recommendation ------------------------------------------------------------
 
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
