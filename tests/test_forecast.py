@@ -92,3 +92,24 @@ def test_trend_seasonal_recovers_pattern(spark):
     hist = out.iloc[:n]
     assert np.max(np.abs(hist.yhat.to_numpy() - (100 + 2.0 * np.arange(n) + season))) < 3.0
     assert (out.yhat_lower <= out.yhat).all() and (out.yhat <= out.yhat_upper).all()
+
+
+def test_trend_bounds_hold_most_later_months():
+    # Made-up series: a trend that turns, seasons and noise.
+    rng = np.random.default_rng(3)
+    ds, at = pd.Series(pd.date_range("2020-01-31", periods=42, freq="ME")), np.arange(42)
+    inside = []
+    for _ in range(100):
+        trend = 100 + rng.normal(0, 1) * at + rng.normal(0, 1) * np.maximum(at - 15, 0)
+        y = trend + 10 * np.sin(at * 2 * math.pi / 12) + rng.normal(0, 8, 42)
+        out = forecast.trend_seasonal_fit(ds[:36], y[:36]).iloc[36:]
+        inside += ((out.yhat_lower <= y[36:]) & (y[36:] <= out.yhat_upper)).tolist()
+    assert 0.7 <= np.mean(inside) <= 0.9
+
+
+def test_trend_fit_of_flat_empty_and_short_series():
+    ds = pd.Series(pd.date_range("2020-01-31", periods=24, freq="ME"))
+    for n, value in ((24, 5.0), (24, 0.0), (3, 7.0), (3, -7.0)):
+        out = forecast.trend_seasonal_fit(ds[:n], np.full(n, value))
+        assert len(out) == n + 6 and np.isfinite(out[["yhat", "yhat_lower", "yhat_upper"]].to_numpy()).all()
+        assert np.allclose(out.yhat, value, atol=0.05 * abs(value) + 1e-6)

@@ -128,68 +128,65 @@ def trend_seasonal_fit(
     changepoints: int = 25,
     changepoint_range: float = 0.8,
     fourier_order: int = 5,
-    changepoint_ridge: float = 10.0,
-    seasonal_ridge: float = 0.01,
+    changepoint_scale: float = 0.05,
+    seasonal_scale: float = 0.1,
     interval: float = 0.8,
+    simulations: int = 1000,
+    seed: int = 42,
 ) -> pd.DataFrame:
-    """Piecewise-linear trend with hinge changepoints in the first 80% of
-    history plus yearly Fourier terms, fitted by ridge least squares on the
-    scaled series; 80% intervals from the residual spread, widened with the
-    forecast horizon."""
+    """Piecewise-linear trend plus yearly Fourier terms, fitted to the scaled series.
+
+    The slope may change at points in the first 80% of history.  Changes have a Laplace
+    prior, so most are 0; seasonal terms have a normal one.  The bounds are quantiles of
+    simulated series, which vary the fitted terms within their uncertainty, add noise, and
+    let the trend turn in the future as often and as much as it did before.
+    """
     hist = pd.to_datetime(pd.Series(ds)).reset_index(drop=True)
     future = pd.Series(pd.to_datetime(_month_ends_after(hist.iloc[-1], steps)))
     all_ds = pd.concat([hist, future], ignore_index=True)
     n = len(hist)
-    y = np.asarray(y, dtype=float)
     days = (all_ds - hist.iloc[0]).dt.days.to_numpy(dtype=float)
-    span = max(days[n - 1], 1.0)
-    t = days / span
+    t = days / max(days[n - 1], 1.0)
+    y = np.asarray(y, dtype=float)
     scale = max(np.max(np.abs(y)), 1e-12)
     ys = y / scale
-    n_cp = int(min(changepoints, max(0, math.floor(changepoint_range * n) - 1)))
-    cps = t[: max(1, int(math.floor(changepoint_range * n)))]
-    cps = cps[np.linspace(1, len(cps) - 1, n_cp).astype(int)] if n_cp > 0 and len(cps) > 1 else np.array([])
-    year = (all_ds - pd.Timestamp("1970-01-01")).dt.days.to_numpy(dtype=float) / 365.25
-    cols = [np.ones_like(t), t]
-    penalty = [0.0, 0.0]
-    for c in cps:
-        cols.append(np.maximum(t - c, 0.0))
-        penalty.append(changepoint_ridge)
-    for k in range(1, fourier_order + 1):
-        cols.append(np.sin(2 * math.pi * k * year))
-        cols.append(np.cos(2 * math.pi * k * year))
-        penalty += [seasonal_ridge, seasonal_ridge]
-    X = np.column_stack(cols)
-    Xh = X[:n]
-    A = Xh.T @ Xh + np.diag(penalty)
-    beta = np.linalg.solve(A, Xh.T @ ys)
-    fitted = X @ beta
-    resid = ys - fitted[:n]
-    # Residual degrees of freedom of a ridge fit: n minus the hat-matrix trace.
-    effective = float(np.trace(Xh @ np.linalg.solve(A, Xh.T)))
-    dof = max(n - effective, 1.0)
-    sigma = math.sqrt(float(resid @ resid) / dof) if n > 1 else 0.0
-    z = 1.2815515655446004 if interval == 0.8 else float(np.sqrt(2) * _erfinv(interval))
-    horizon = np.concatenate([np.zeros(n), np.arange(1, steps + 1)])
-    width = z * sigma * np.sqrt(1.0 + horizon / max(n, 1))
+    early = t[1 : max(1, math.floor(changepoint_range * n))]
+    turns = early[np.unique(np.linspace(0, len(early) - 1, min(changepoints, len(early))).astype(int))] if len(early) else early
+    year = 2 * math.pi * np.outer((all_ds - pd.Timestamp("1970-01-01")).dt.days / 365.25, np.arange(1, fourier_order + 1))
+    X = np.column_stack([np.ones_like(t), t, np.maximum(t[:, None] - turns, 0.0), np.sin(year), np.cos(year)])
+    Xh, bends = X[:n], slice(2, 2 + len(turns))
+
+    # Both priors as penalties on squares: a slope change's grows as it nears 0.
+    # A least noise keeps the sums solvable where the terms fit exactly.
+    least = 1e-6
+    noise, change = float(np.var(ys)) + least, np.full(len(turns), changepoint_scale)
+    for _ in range(60):
+        penalty = np.concatenate([[1e-9, 1e-9], noise / (changepoint_scale * (np.abs(change) + 1e-7)), np.full(2 * fourier_order, noise / seasonal_scale**2)])
+        inverse = np.linalg.inv(Xh.T @ Xh + np.diag(penalty))
+        beta = inverse @ Xh.T @ ys
+        change = beta[bends]
+        free = n - np.sum((Xh @ inverse) * Xh)
+        noise = float(np.sum((ys - Xh @ beta) ** 2)) / max(free, 1.0) + least
+
+    rng = np.random.default_rng(seed)
+    drawn = rng.multivariate_normal(beta, noise * (inverse + inverse.T) / 2, simulations, method="eigh") @ X.T
+    ahead = np.diff(t[n - 1 :])
+    often = rng.random((simulations, steps)) < np.minimum(len(turns) * ahead / changepoint_range, 1.0)
+    turned = often * rng.laplace(0.0, np.mean(np.abs(change)) + 1e-8 if len(turns) else 1e-8, (simulations, steps))
+    drawn[:, n:] += np.cumsum(np.cumsum(turned, axis=1) * ahead, axis=1)
+    drawn += rng.normal(0.0, math.sqrt(noise), drawn.shape)
+    lower, upper = np.quantile(drawn, [(1 - interval) / 2, (1 + interval) / 2], axis=0)
+    yhat = X @ beta
     return pd.DataFrame(
         {
             "ds": [d.date() for d in all_ds],
-            "yhat": fitted * scale,
-            "yhat_lower": (fitted - width) * scale,
-            "yhat_upper": (fitted + width) * scale,
+            "yhat": yhat * scale,
+            "yhat_lower": np.minimum(lower, yhat) * scale,
+            "yhat_upper": np.maximum(upper, yhat) * scale,
         }
     )
 
 
-def _erfinv(x: float) -> float:
-    # Newton iterations on erf, for interval widths other than 80%.
-    g = 0.0
-    for _ in range(50):
-        g -= (math.erf(g) - x) / (2.0 / math.sqrt(math.pi) * math.exp(-g * g))
-    return g
-
-
 def trend_seasonal_forecast(
     series: DataFrame, keys: Sequence[str] = (), steps: int = DEFAULT_STEPS, min_points: int = 3
 ) -> DataFrame:
