@@ -47,8 +47,9 @@ def _first_categories(vectors: DataFrame, k: int, starts: int, seed: int) -> Dat
     """``(item, n, category)`` from the start whose items lie nearest to their centres."""
     rarity = {r["word"]: r["rarity"] for r in vectors.select("word", "rarity").distinct().collect()}
     sets = vectors.groupBy("item", "n").agg(F.array_sort(F.collect_set("word")).alias("words"))
-    # Few bytes but much work: a stated number of parts keeps them from becoming one task.
-    sets = sets.repartition(range_count(vectors.sparkSession), "item").sortWithinPartitions("item")
+    # Hundreds of passes follow, so a part must be worth starting a task for.
+    parts = min(range_count(vectors.sparkSession), 1 + sets.count() // 2000)
+    sets = sets.repartition(parts, "item").sortWithinPartitions("item")
     counted = CountVectorizer(inputCol="words", outputCol="held", binary=True, vocabSize=len(rarity)).fit(sets)
     weights = Vectors.dense([rarity[w] for w in counted.vocabulary])
     rows = ElementwiseProduct(scalingVec=weights, inputCol="held", outputCol="features").transform(counted.transform(sets))
