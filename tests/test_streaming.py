@@ -122,3 +122,10 @@ def test_compacted_tables_read_the_same(spark, tmp_path, monkeypatch):
     # A snapshot that was never finished doesn't count.
     (tmp_path / "table" / "snapshot=7").mkdir()
     assert {r.k: r.v for r in stream_tables.latest(stream_tables.read_epochs(spark, path, schema), ["k"]).collect()} == current
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, odd_lines):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    odd_lines.repartition(6).write.parquet(f"{work}/landing")
+    stream_lines.run_monthly_revenue(stream_lines.line_stream(spark, f"{work}/landing"), f"{work}/months", f"{work}/state")
+    assert [n for n in os.listdir(f"{work}/months") if n.startswith("epoch=")] == ["epoch=0"]

@@ -1,7 +1,9 @@
 """Streaming monthly revenue, KPIs and RFM values over arriving invoice lines.
 
 Lines arrive as Parquet files in a landing folder, processed in arrival
-order (``maxFilesPerTrigger``); late lines count whenever they come.
+order; late lines count whenever they come.  A micro-batch takes as many files
+as fit its size, so a backlog of many small files needs few batches, each with
+its own cost for state and tables.
 
 * Monthly revenue is a streaming aggregation keyed by month; the state store
   keeps the running sums and each trigger rewrites the small month table.
@@ -25,12 +27,13 @@ LEDGER_SCHEMA = "invoice string, customer_id bigint, revenue decimal(38,3), line
 CUSTOMER_SCHEMA = "customer_id bigint, last_ts timestamp_ntz, frequency bigint, monetary decimal(38,3)"
 
 
-def line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    """Invoice lines arriving as Parquet files in ``folder``."""
+def line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", batch_bytes: int = 1 << 30) -> DataFrame:
+    """Invoice lines arriving as Parquet files in ``folder``, in micro-batches of about
+    ``batch_bytes``, one file at least."""
     return (
         spark.readStream.schema(INVOICE_LINES_SCHEMA)
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(folder)
     )
 
