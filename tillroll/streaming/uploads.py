@@ -20,12 +20,13 @@ from tillroll.streaming.tables import read_epochs, write_epoch
 VERSIONS_SCHEMA = "file_name string, file_id bigint, uploaded_at timestamp_ntz"
 
 
-def upload_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    """Uploads arriving as Parquet files (one row per upload) in ``folder``."""
+def upload_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", batch_bytes: int = 1 << 28) -> DataFrame:
+    """Uploads arriving as Parquet files (one row per upload) in ``folder``, in
+    micro-batches of about ``batch_bytes``, one file at least."""
     return (
         spark.readStream.schema(UPLOAD_FILES_SCHEMA)
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(folder)
     )
 
