@@ -10,13 +10,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import bpe, decontaminate, minhash, ppm, repeats, sharding, simhash, token_counts, token_store, toxicity
-from tillroll.llm.suffix_array import suffix_array
+from tillroll.llm.suffix_array import suffix_array, suffix_orders
 from tillroll.session import work_path
 
 SCHEMA = "doc_id bigint, text string, n_tokens string, kept string, id int"
@@ -300,3 +301,33 @@ def test_suffix_arrays_equal_sorting():
     for _ in range(2000):
         text = [rng.randint(1, rng.choice([1, 2, 4])) for _ in range(rng.randint(0, 12))] + [0]
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
+
+
+def test_suffix_orders_equal_sorting():
+    rows = np.random.default_rng(2).integers(0, 3, (200, 12)).astype(np.uint8)
+    for column, order in suffix_orders(rows):
+        assert sorted(order) == list(range(200))
+        assert rows[order, column:].tolist() == sorted(rows[:, column:].tolist())
+
+
+def test_surroundings_of_many_groups_are_compared_at_once():
+    rng = np.random.default_rng(3)
+    around = rng.integers(0, 256, (2000, repeats.WIDTH)).astype(np.uint8)
+    around[1000:, 20:150] = around[:1000, 20:150]
+    around[1000:, [19, 150]] = ~around[:1000, [19, 150]]
+    start, end = np.zeros(2000, int), np.full(2000, repeats.WIDTH)
+    end[1500:] = 119  # 99 bytes in common
+    # The last rows are the places of the first ones again, as met in another group.
+    place = np.arange(2000)
+    both = [np.concatenate([x, x[:50]]) for x in (around, start, end, place)]
+    found, first, last = repeats.repeated_spans(*both)
+    assert found.tolist() == list(range(1000, 1500))
+    assert set(first) == {20} and set(last) == {150}
+
+
+def test_common_surroundings_travel_once():
+    texts = pa.array([(f"page {i} " + "all rights reserved " * 40).encode() for i in range(100)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array([0] * 100, pa.int32()), texts], names=["id", "t", "data"])
+    rows = pa.Table.from_batches(repeats._mark([batch])).to_pandas()
+    anchors = rows[rows.spot >= 0]
+    assert len(anchors) < 6 * 100  # of over 30 in each text

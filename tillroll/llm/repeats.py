@@ -11,9 +11,9 @@ earlier place: in a document with a smaller id, or earlier in the same one.
    surroundings only the first of each kind is looked at further, and only beside
    others that agree with it for ``LEFT`` bytes before the anchor or ``RIGHT``
    behind it, as any common string must: these are the edges of repeated passages.
-3. For them the surroundings themselves are fetched.  Neighbouring bytes in which
-   the same surroundings agree become one symbol, and a suffix array over these
-   short rows of symbols shows how far each agrees with an earlier one.
+3. For them the surroundings themselves are fetched.  Common strings lie at the same
+   distance from the anchor, so a suffix array for each distance, built for many
+   groups at once, brings equal strings together.
 
 Null and empty texts have no bytes.  Rows that repeat both id and text count as
 one document; rows without an id come first.  Whole copies of an earlier
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import doc_text, materialize
 from tillroll.llm.minhash import grouped_rows
 from tillroll.llm.shingles import byte_sums, earlier_equals, mixed
-from tillroll.llm.suffix_array import common_prefixes, suffix_array
+from tillroll.llm.suffix_array import suffix_orders
 
 LENGTH = 100
 GRAM = 16
@@ -41,8 +41,9 @@ BEFORE = LENGTH - GRAM
 LEFT = 42
 RIGHT = LENGTH + 1 - LEFT
 HIGH = np.uint64(0xFFFFFFFFFFFF0000)
-#: Surroundings in one group up to which a suffix array is built.
-GROUP = 256
+WIDTH = BEFORE + LENGTH
+#: Surroundings sorted together, if their groups are smaller.
+GROUP = 1 << 14
 
 
 def _sliding(extreme: np.ufunc, x: np.ndarray, width: int, fill: int) -> np.ndarray:
@@ -80,11 +81,20 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return place, text, grams[place], around, *sides
 
 
+def _kind(anchor: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """Equal for anchors with equal surroundings."""
+    return mixed(anchor.view(np.uint64)) + around.view(np.uint64)
+
+
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, t, text) to anchors.  Rows are many, so their parts are packed: ``code``
     holds the hash and the short one behind it, ``around`` the hash of all bytes
     within reach and the short one before it, ``spot`` the place in the text, the
-    bytes within reach behind it and ``t``."""
+    bytes within reach behind it and ``t``.
+
+    Of equal surroundings in a slice only the first travel on, so that common ones
+    don't pile up in one task.  What the others cover is known at once: such a span
+    has a negative ``spot`` (start and ``t``), its end in ``around`` and any code."""
     for batch in batches:
         first: dict[bytes, tuple[int, int, bytes]] = {}
         for i, t, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
@@ -104,27 +114,40 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = np.concatenate([[0], ends[:-1]])
             place, text, code, around, before, behind = anchors(np.frombuffer(b"".join(r[2] for r in some), np.uint8), ends)
             ids, ts = np.array([r[0] for r in some], np.int64), np.array([r[1] for r in some], np.int64)
-            code = (code & HIGH) | behind
-            around = (around & HIGH) | before
-            spot = (place - starts[text]) << 23 | np.minimum(ends[text] - place, LENGTH) << 16 | ts[text]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (code.view(np.int64), ids[text], spot, around.view(np.int64))], names=["code", "id", "spot", "around"]
+            code = ((code & HIGH) | behind).view(np.int64)
+            around = ((around & HIGH) | before).view(np.int64)
+            at, reach = place - starts[text], np.minimum(ends[text] - place, LENGTH)
+            spot = at << 23 | reach << 16 | ts[text]
+            order, first_seen = np.lexsort((spot, ids[text])), np.empty(len(spot), bool)
+            first_seen[order] = earlier_equals(_kind(code >> 16, around)[order]) == 0
+            begin, end = at - np.minimum(at, BEFORE), at + reach
+            again = np.flatnonzero(~first_seen & (end - begin >= LENGTH))
+            new = np.ones(len(again) + 1, bool)
+            new[1:-1] = (text[again[1:]] != text[again[:-1]]) | (begin[again[1:]] > end[again[:-1]])
+            begin, end, text_of = begin[again[new[:-1]]], end[again[new[1:]]], text[again[new[:-1]]]
+            lot = mixed((ids[text_of] + begin).astype(np.uint64)).view(np.int64)
+            columns = (
+                (code[first_seen], lot), (ids[text[first_seen]], ids[text_of]),
+                (spot[first_seen], ~(begin << 16 | ts[text_of])), (around[first_seen], end),
             )
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names=["code", "id", "spot", "around"])
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorted anchors to covered spans (``code`` null) and edges to look at."""
     for rows, bounds in grouped_rows(batches):
         sizes = np.diff(bounds)
-        several = np.repeat(sizes > 1, sizes)
-        anchor, code, i, spot, around = (c.to_numpy()[several] for c in rows.columns)
-        if not len(code):
-            continue
+        columns = [c.to_numpy() for c in rows.columns]
+        known = columns[3] < 0
+        several = np.repeat(sizes > 1, sizes) & ~known
+        _, _, i, spot, end = (c[known] for c in columns)
+        out = [(None, i, ~spot & 0xFFFF, ~spot >> 16, end)]
+        anchor, code, i, spot, around = (c[several] for c in columns)
         at, t = spot >> 23, (spot & 0xFFFF).astype(np.int32)
         left, right = np.minimum(at, BEFORE), spot >> 16 & 127
-        first = earlier_equals(mixed(anchor.view(np.uint64)) + around.view(np.uint64)) == 0
+        first = earlier_equals(_kind(anchor, around)) == 0
         covered = ~first & (left + right >= LENGTH)
-        out = [(None, i[covered], t[covered], (at - left)[covered], (at + right)[covered])]
+        out.append((None, i[covered], t[covered], (at - left)[covered], (at + right)[covered]))
         for salt, short in enumerate((around & 0xFFFF, code & 0xFFFF)):
             some = np.flatnonzero(first & (short > 0))
             group = mixed(mixed(anchor[some].view(np.uint64) + np.uint64(salt)) + short[some].astype(np.uint64))
@@ -139,115 +162,85 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, t, text, edges) to the surroundings of each edge."""
+    """(texts with ``_edges``) to the ``WIDTH`` bytes around each edge, of which those
+    from ``start`` to ``end`` are the text's."""
+
+    def rows(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        *columns, around = (np.concatenate(c) for c in zip(*parts))
+        kinds = [np.int64, np.int64, np.int32, np.int32, np.int32, np.int32]
+        places = pa.array(np.arange(len(around) + 1, dtype=np.int32) * WIDTH)
+        data = pa.Array.from_buffers(pa.binary(), len(around), [None, places.buffers()[1], pa.py_buffer(around)])
+        return pa.RecordBatch.from_arrays([*[pa.array(c.astype(k)) for c, k in zip(columns, kinds)], data], names=["code", "id", "at", "t", "start", "end", "around"])
+
     for batch in batches:
-        out = []
-        for i, t, text, edges in zip(*batch.columns):
-            data = text.as_buffer().to_pybytes()
-            out += [
-                (e["code"], i.as_py(), e["start"], t.as_py(), data[max(0, e["start"] - BEFORE) : e["start"]], data[e["start"] : e["start"] + LENGTH])
-                for e in edges.as_py()
-            ]
-        columns = list(zip(*out)) or [[]] * 6
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["code", "id", "at", "t", "before", "after"])
-
-
-def _leaders(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each cell the first row with the same value in that column, and whether
-    no other row has it."""
-    order = np.argsort(cells, axis=0, kind="stable")
-    ordered = np.take_along_axis(cells, order, axis=0)
-    new = np.ones((len(cells) + 1, cells.shape[1]), bool)
-    new[1:-1] = ordered[1:] != ordered[:-1]
-    begins = np.maximum.accumulate(np.where(new[:-1], np.arange(len(cells))[:, None], 0), axis=0)
-    leader, single = np.empty_like(order), np.empty(cells.shape, bool)
-    np.put_along_axis(leader, order, np.take_along_axis(order, begins, axis=0), axis=0)
-    np.put_along_axis(single, order, new[:-1] & new[1:], axis=0)
-    return leader, single
-
-
-def repeated_spans(before: list[bytes], after: list[bytes]) -> list[tuple[int, int, int]]:
-    """``(row, start, end)`` around the common place: what a row shares with an
-    earlier one in strings of ``LENGTH`` bytes.  Rows are pairwise different."""
-    rows, width = len(before), BEFORE + LENGTH
-    cells = np.empty((rows, width), np.int64)
-    cells[:] = 256 + np.arange(rows)[:, None]  # beyond a text's end nothing agrees
-    for j, (b, a) in enumerate(zip(before, after)):
-        if b:
-            cells[j, BEFORE - len(b) : BEFORE] = np.frombuffer(b, np.uint8)
-        cells[j, BEFORE : BEFORE + len(a)] = np.frombuffer(a, np.uint8)
-    same_as, single = _leaders(cells)
-    # Common strings hold the anchor, so a row ends where it agrees with no other.
-    columns = np.arange(width)
-    start = np.where(single[:, :BEFORE], columns[:BEFORE] + 1, 0).max(axis=1)
-    end = np.where(single[:, BEFORE:], columns[BEFORE:], width).min(axis=1)
-    numbers = np.flatnonzero(end - start >= LENGTH)
-    if len(numbers) < 2:
-        return []
-    inside = (columns >= start[numbers, None]) & (columns < end[numbers, None])
-    rows = len(numbers)
-    same_as, _ = _leaders(np.where(inside, cells[numbers], 256 + np.arange(rows)[:, None]))
-    edges = np.concatenate([[0], np.flatnonzero((same_as[:, 1:] != same_as[:, :-1]).any(axis=0)) + 1, [width]])
-    blocks = len(edges) - 1
-    symbols = same_as[:, edges[:-1]] + np.arange(blocks) * rows + rows + 1
-    text = np.column_stack([symbols, np.arange(rows, 0, -1)]).ravel().tolist() + [0]
-    order = suffix_array(text)
-    shared = common_prefixes(text, order)
-    best = np.zeros(len(text), np.int64)
-    # Walk both ways, keeping open what may be the nearest smaller row for later ones.
-    for places in (range(len(order)), range(len(order) - 1, -1, -1)):
-        ahead = places[0] == 0
-        stack: list[list[int]] = []  # row, symbols shared with the next one
-        for k in places:
-            size = shared[k] if ahead else (shared[k + 1] if k + 1 < len(order) else 0)
-            row = order[k] // (blocks + 1)
-            if stack:
-                stack[-1][1] = min(stack[-1][1], size)
-            while stack and stack[-1][0] >= row:
-                _, size = stack.pop()
-                if stack:
-                    stack[-1][1] = min(stack[-1][1], size)
-            if stack:
-                best[order[k]] = max(best[order[k]], stack[-1][1])
-            stack.append([row, len(text)])
-    found = []
-    for s in np.flatnonzero(best):
-        row, block = divmod(int(s), blocks + 1)
-        start, end = int(edges[block]), int(edges[min(block + best[s], blocks)])
-        if end - start >= LENGTH:
-            found.append((int(numbers[row]), start - BEFORE, end - BEFORE))
-    return found
-
-
-def repeated_windows(before: list[bytes], after: list[bytes]) -> list[tuple[int, int, int]]:
-    """The same for groups of any size, from a hash of each string of ``LENGTH`` bytes."""
-    data = np.frombuffer(b"".join(x for pair in zip(before, after) for x in pair), np.uint8)
-    sizes = np.array([len(b) + len(a) for b, a in zip(before, after)])
-    lead, starts = np.array([len(b) for b in before]), np.cumsum(sizes) - sizes
-    of_run, found = byte_sums(data), []
-    for offset in range(-BEFORE, 1):
-        rows = np.flatnonzero((lead + offset >= 0) & (sizes - lead - offset >= LENGTH))
-        begin = (starts + lead)[rows] + offset
-        _, first = np.unique(of_run(begin, begin + LENGTH), return_index=True)
-        again = np.ones(len(rows), bool)
-        again[first] = False
-        found += [(int(r), offset, offset + LENGTH) for r in rows[again]]
-    return found
+        lists = batch.column("_edges")
+        code, at = (x.to_numpy() for x in lists.values.flatten())
+        bounds, parts, size = lists.offsets.to_numpy(), [], 0
+        ids, ts = batch.column("_id").to_numpy(), batch.column("_t").to_numpy()
+        for k, text in enumerate(batch.column("_data")):
+            data = np.frombuffer(text.as_buffer(), np.uint8)
+            own = slice(bounds[k], bounds[k + 1])
+            padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(LENGTH, np.uint8)])
+            for some in np.array_split(np.arange(own.start, own.stop), (own.stop - own.start >> 14) + 1):
+                spot = at[some]
+                left, right = BEFORE - np.minimum(spot, BEFORE), BEFORE + np.minimum(len(data) - spot, LENGTH)
+                parts.append((code[some], np.full(len(some), ids[k]), spot, np.full(len(some), ts[k]), left, right, padded[spot[:, None] + np.arange(WIDTH)]))
+                size += len(some)
+                if size >= 1 << 14:
+                    yield rows(parts)
+                    parts, size = [], 0
+        if parts:
+            yield rows(parts)
+
+
+def repeated_spans(around: np.ndarray, start: np.ndarray, end: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows that share strings of ``LENGTH`` bytes with a row of a smaller ``place``,
+    and where these strings start and end.
+
+    Rows are bytes around a common string, so equal strings begin in the same column.
+    In the suffix array of a column they are neighbours."""
+    first, last = np.full(len(around), WIDTH), np.full(len(around), -1)
+    for column, order in suffix_orders(around):
+        if column > BEFORE:
+            continue
+        order = order[(start[order] <= column) & (end[order] >= column + LENGTH)]
+        if len(order) < 2:
+            continue
+        new = np.ones(len(order), bool)
+        strings = around[:, column : column + LENGTH]
+        for k in range(1, len(order), 1 << 14):
+            some = order[k - 1 : k + (1 << 14)]
+            ordered = strings[some]
+            new[k : k + (1 << 14)] = (ordered[1:] != ordered[:-1]).any(axis=1)
+        run = np.flatnonzero(new)
+        least = np.minimum.reduceat(place[order], run)[np.cumsum(new) - 1]
+        again = order[place[order] > least]
+        first[again] = column
+        last[again] = np.maximum(last[again], column)
+    found = np.flatnonzero(last >= 0)
+    return found, first[found], last[found] + LENGTH
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorted surroundings to covered spans."""
     for rows, bounds in grouped_rows(batches):
-        i, at, t = (rows.column(c).to_numpy() for c in ("id", "at", "t"))
-        before, after = rows.column("before").to_pylist(), rows.column("after").to_pylist()
-        found = []
-        for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
-            spans = repeated_spans if b - a <= GROUP else repeated_windows
-            found += [(i[a + r], t[a + r], at[a + r] + start, at[a + r] + end) for r, start, end in spans(before[a:b], after[a:b])]
-        columns = list(zip(*found)) or [[]] * 4
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["id", "t", "start", "end"])
+        done = 0
+        for stop in bounds[1:].tolist():
+            if stop - done < GROUP and stop < len(rows):
+                continue
+            some = rows.slice(done, stop - done)
+            done = stop
+            i, at, t, start, end = (some.column(c).to_numpy() for c in ("id", "at", "t", "start", "end"))
+            around = np.frombuffer(b"".join(some.column("around").to_pylist()), np.uint8).reshape(-1, WIDTH)
+            # One place may be in two groups: it is no copy of itself.
+            order = np.lexsort((t, at, i))
+            new = np.concatenate([[0], (np.diff(i[order]) != 0) | (np.diff(at[order]) != 0) | (np.diff(t[order]) != 0)])
+            place = np.empty(len(order), np.int64)
+            place[order] = np.cumsum(new)
+            found, first, last = repeated_spans(around, start, end, place)
+            columns = i[found], t[found], at[found] + first - BEFORE, at[found] + last - BEFORE
+            kinds = [np.int64, np.int32, np.int32, np.int32]
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(columns, kinds)], names=["id", "t", "start", "end"])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -256,16 +249,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = doc_text(text_col).cast("binary")
     key = [F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(1 << 63))).alias("id"), F.hash(text).bitwiseAND(0xFFFF).alias("t")]
     texts = docs.select(*key, text.alias("data"))
+    # Both joins below read the same columns, so that texts are shuffled once for both.
+    own = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
+    keyed = docs.select(*own, key[0].alias("_id"), key[1].alias("_t"))
     marked = texts.mapInArrow(_mark, "code bigint, id bigint, spot bigint, around bigint")
     anchor = F.shiftright("code", 16).alias("anchor")
     met = materialize(
         marked.repartition(anchor).select(anchor, "*").sortWithinPartitions("anchor", "id", "spot").mapInArrow(_meet, "code bigint, id bigint, t int, start int, end int")
     )
-    edges = met.where("code is not null").groupBy("id", "t").agg(F.collect_list(F.struct("code", "start")).alias("edges"))
+    edges = met.where("code is not null").groupBy(F.col("id").alias("_id"), F.col("t").alias("_t")).agg(F.collect_list(F.struct("code", "start")).alias("_edges"))
     surroundings = (
-        texts.join(edges, ["id", "t"])
-        .select("id", "t", "data", "edges")
-        .mapInArrow(_fetch, "code bigint, id bigint, at int, t int, before binary, after binary")
+        keyed.join(edges, ["_id", "_t"])
+        .withColumn("_data", text)
+        .mapInArrow(_fetch, "code bigint, id bigint, at int, t int, start int, end int, around binary")
         .repartition("code")
         .sortWithinPartitions("code", "id", "at")
     )
@@ -293,8 +289,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         kinds = [pa.binary(), pa.int64(), pa.int64()]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["kept", "n_removed", "n_spans"])
 
-    own = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
-    keyed = docs.select(*own, key[0].alias("_id"), key[1].alias("_t"))
     spans = spans.select(F.col("id").alias("_id"), F.col("t").alias("_t"), "spans")
     result = keyed.join(spans, ["_id", "_t"], "left").withColumn("_cut", cut.asNondeterministic()(text, F.col("spans")))
     return result.select(*own, "_cut.*")

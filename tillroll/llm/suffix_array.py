@@ -1,13 +1,16 @@
-"""Suffix arrays by grouping suffixes under their longest Lyndon prefix."""
+"""Suffix arrays: of one text, and of many aligned rows at once."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+
+import numpy as np
 
 
 def suffix_array(text: Sequence[int]) -> list[int]:
-    """Start positions of all suffixes of ``text`` in ascending order.
+    """Start positions of all suffixes of ``text`` in ascending order, by grouping
+    suffixes under their longest Lyndon prefix.
 
     The last symbol must be smaller than all others.  Suffixes start out grouped
     by their first symbol.  Groups are taken in descending order: each member
@@ -78,19 +81,12 @@ def suffix_array(text: Sequence[int]) -> list[int]:
     return order
 
 
-def common_prefixes(text: Sequence[int], order: list[int]) -> list[int]:
-    """For each place in ``order``, the symbols its suffix shares with the one before."""
-    place = [0] * len(order)
-    for k, s in enumerate(order):
-        place[s] = k
-    out, size = [0] * len(order), 0
-    for s in range(len(order)):
-        if not place[s]:
-            size = 0
-            continue
-        other = order[place[s] - 1]
-        while s + size < len(text) and other + size < len(text) and text[s + size] == text[other + size]:
-            size += 1
-        out[place[s]] = size
-        size = max(size - 1, 0)
-    return out
+def suffix_orders(rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Suffix arrays of a matrix of bytes: each column, from the last to the first, with
+    the order of the rows by their bytes from there on.
+
+    Each order is the one before, sorted stably by one more byte."""
+    columns, order = np.ascontiguousarray(rows.T), np.arange(len(rows))
+    for k in range(len(columns) - 1, -1, -1):
+        order = order[np.argsort(columns[k][order], kind="stable")]
+        yield k, order
