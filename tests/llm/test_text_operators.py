@@ -331,3 +331,10 @@ def test_common_surroundings_travel_once():
     rows = pa.Table.from_batches(repeats._mark([batch])).to_pandas()
     anchors = rows[rows.spot >= 0]
     assert len(anchors) < 6 * 100  # of over 30 in each text
+
+
+def test_repeated_rows_in_other_partitions_are_one_document(spark):
+    text = " ".join(str(i * i) for i in range(300))
+    rows = [(2, text)] * 4
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id bigint, text string")
+    assert [r.n_removed for r in repeats.remove_repeats(docs).collect()] == [0] * 4

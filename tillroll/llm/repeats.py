@@ -139,7 +139,9 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.diff(bounds)
         columns = [c.to_numpy() for c in rows.columns]
         known = columns[3] < 0
-        several = np.repeat(sizes > 1, sizes) & ~known
+        # Rows that repeat id and text are one document, wherever they were marked.
+        repeated = np.concatenate([[False], np.all([c[1:] == c[:-1] for c in columns], axis=0)])
+        several = np.repeat(sizes > 1, sizes) & ~known & ~repeated
         _, _, i, spot, end = (c[known] for c in columns)
         out = [(None, i, ~spot & 0xFFFF, ~spot >> 16, end)]
         anchor, code, i, spot, around = (c[several] for c in columns)
