@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_start
-from tillroll.session import materialize
+from tillroll.session import if_small, materialize, stored
 
 
 def customer_months(lines: DataFrame) -> DataFrame:
@@ -33,16 +33,18 @@ def customer_months(lines: DataFrame) -> DataFrame:
 def line_cohort_month(lines: DataFrame) -> DataFrame:
     """Every line with the month of its customer's first dated purchase.
 
-    The per-customer minimum is joined back to the lines; adaptive execution
-    broadcasts it when its measured size allows and otherwise splits a hot
-    customer's partition (skew join).  Lines without a customer stay out of the
-    join, where they would all meet in one partition.
+    The per-customer minimum, two numbers a customer, is sent to the lines, which
+    then stay where they are.  Beyond some millions of customers the planner chooses
+    the join, and adaptive execution splits a hot customer's partition (skew join).
+    Lines without a customer stay out of the join, where they would all meet in one
+    partition.
     """
     first = (
         lines.where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull())
         .groupBy("customer_id")
         .agg(F.min("invoice_ts").alias("_first_ts"))
     )
+    first = if_small(stored(first, "first_purchases"), 4_000_000)
     month = month_start("_first_ts").alias("cohort_month")
     tagged = lines.where(F.col("customer_id").isNotNull()).join(first, "customer_id", "left").select(*lines.columns, month)
     guests = lines.where(F.col("customer_id").isNull()).withColumn("_first_ts", F.lit(None).cast("timestamp_ntz"))
