@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tillroll.operators import cohorts
+from tillroll.operators import cohorts, prepare
 
 
 @pytest.fixture
@@ -28,6 +29,13 @@ def _lines(spark, n: int):
     )
 
 
+def test_cleaning_takes_more_tasks_for_more_lines(spark, few_tasks):
+    cleaned = prepare.clean_transactions(_lines(spark, 1_200_000))
+    per_task = cleaned.groupBy(F.spark_partition_id()).count().select("count").collect()
+    assert sum(r[0] for r in per_task) == 1_200_000
+    assert max(r[0] for r in per_task) < 500_000
+
+
 def test_lines_stay_in_place_for_their_cohort_month(spark, few_tasks):
     found = cohorts.line_cohort_month(_lines(spark, 1000))
     assert found.select("cohort_month").distinct().count() == 2
