@@ -75,3 +75,13 @@ def test_repeated_rows_have_a_fingerprint_each(spark):
     got = simhash.fingerprint_report(spark.createDataFrame(rows, "doc_id int, text string")).collect()
     assert sorted(r.doc_id for r in got) == [1, 1, 1, 2, 2]
     assert len({r.fingerprint for r in got if r.doc_id == 1}) == 1
+
+
+def test_cutting_repeats_takes_one_python_worker_a_task(spark):
+    text = "é" * 60
+    docs = spark.createDataFrame([(1, text), (2, "a" + text + "ü")], "doc_id int, text string")
+    cut = repeats.without_repeats(docs)
+    # The last character loses a byte that ends a repeated string, so it goes as well.
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: "é", 2: "a"}
+    # Each further evaluation in the same task holds a worker of its own.
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1

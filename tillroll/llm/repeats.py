@@ -245,9 +245,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(columns, kinds)], names=["id", "t", "start", "end"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes, binary), ``n_removed`` and
-    ``n_spans`` (runs of removed bytes)."""
+    ``n_spans`` (runs of removed bytes).  With ``whole_characters``, ``kept`` also lacks
+    what remains of characters that have lost some of their bytes."""
     text = doc_text(text_col).cast("binary")
     key = [F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(1 << 63))).alias("id"), F.hash(text).bitwiseAND(0xFFFF).alias("t")]
     texts = docs.select(*key, text.alias("data"))
@@ -286,7 +287,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     kept.append(text[last:start])
                 last = end = max(end, stop)
             kept = b"".join([*kept, text[last:]])
-            out.append((kept, len(text) - len(kept), runs))
+            n_removed = len(text) - len(kept)
+            if whole_characters and runs:
+                kept = kept.decode("utf-8", "ignore").encode("utf-8")
+            out.append((kept, n_removed, runs))
         columns = list(zip(*out)) or [[]] * 3
         kinds = [pa.binary(), pa.int64(), pa.int64()]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["kept", "n_removed", "n_spans"])
@@ -299,13 +303,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut out of ``text_col``.  A character that
     has lost some of its bytes goes as a whole."""
-
-    @F.arrow_udf("string")
-    def as_text(kept: pa.Array) -> pa.Array:
-        return pa.array([k.as_buffer().to_pybytes().decode("utf-8", "ignore") for k in kept], pa.string())
-
     # The other columns travel in a struct, so that none can clash.
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("own")
-    found = remove_repeats(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), others), "id")
-    cut = F.when(F.col("n_removed") > 0, as_text("kept")).otherwise(F.col("text")).alias(text_col)
+    found = remove_repeats(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), others), "id", whole_characters=True)
+    cut = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text")).alias(text_col)
     return found.select(*[cut if c == text_col else F.col(f"own.`{c}`") for c in docs.columns])
