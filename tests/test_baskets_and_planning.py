@@ -54,6 +54,13 @@ def test_rules_match_counting_every_set(spark, least, one_in):
         assert got[key] == pytest.approx(values)
 
 
+def test_frequent_sets_of_any_size_are_found(spark):
+    held = [("a", "b", "c", "d", "e")] * 3 + [("a", "c", "e"), ("b", "d"), ("a", "b", "d", "f"), ("f",)]
+    counts = Counter(s for b in held for size in range(1, len(b) + 1) for s in combinations(b, size))
+    found = baskets.frequent_sets(spark.createDataFrame([(list(b),) for b in held], "items array<string>"), 3)
+    assert sorted((tuple(sorted(r["items"])), r.freq) for r in found.collect()) == sorted((s, n) for s, n in counts.items() if n >= 3)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_planned_countries_and_products_add_up(spark, data_root, folder):
     lines = tables.invoice_lines(spark, f"{data_root}/{folder}")
